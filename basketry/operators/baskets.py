@@ -127,6 +127,7 @@ def encode_baskets(
     key: Sequence[str],
     by: Sequence[str] = (),
     keep_empty: bool = False,
+    ranked_rows: int | None = None,
 ) -> DataFrame:
     """Replace each basket's items by the ascending ranks of its frequent items.
 
@@ -136,7 +137,7 @@ def encode_baskets(
     with an empty array; otherwise it is dropped, as mining does not need it.
     """
     exploded = baskets.select(*by, *key, WEIGHT, F.explode_outer(ITEMS).alias("item"))
-    lookup = bounded_broadcast(ranked.select(*by, "item", "rank"))
+    lookup = bounded_broadcast(ranked.select(*by, "item", "rank"), rows=ranked_rows)
     how = "left" if keep_empty else "inner"
     joined = exploded.join(lookup, [*by, "item"], how)
     out = joined.groupBy(*by, *key).agg(

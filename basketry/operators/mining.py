@@ -58,10 +58,11 @@ class Mined:
     ranked: DataFrame
     ranked_itemsets: DataFrame
     count: int | None = None
+    ranked_rows: int | None = None
 
     def itemsets(self) -> DataFrame:
         """Itemsets as item ids, ascending, with their counts."""
-        decoded = decode_itemsets(self.ranked_itemsets, self.ranked, self.by)
+        decoded = decode_itemsets(self.ranked_itemsets, self.ranked, self.by, self.ranked_rows)
         return decoded.select(*self.by, F.array_sort(ITEMS).alias(ITEMS), "freq")
 
 
@@ -103,9 +104,12 @@ def mine(
     if not by:
         (row,) = limits.select(F.greatest(F.col("min_count"), F.lit(1))).collect()
         scalar = int(row[0])
-    ranked = keep(rank_items(frequent_items(baskets, s, by, limits), by))
+    else:
+        limits = cut_lineage(limits, "thresholds")
+    ranked = cut_lineage(rank_items(frequent_items(baskets, s, by, limits), by), "ranks")
+    n_ranked = ranked.count()
 
-    encoded = encode_baskets(baskets, ranked, list(key), by).where(F.size("ranks") > 0)
+    encoded = encode_baskets(baskets, ranked, list(key), by, ranked_rows=n_ranked).where(F.size("ranks") > 0)
     compacted = encoded.groupBy(*by, "ranks").agg(F.sum(WEIGHT).cast("long").alias(WEIGHT))
     if parts:
         compacted = compacted.repartition(parts)
@@ -117,7 +121,7 @@ def mine(
     results = [singles]
     running = singles.count() if budget is not None else None
     if running is not None and running > budget:
-        return Mined(by, limits, ranked, singles, None)
+        return Mined(by, limits, ranked, singles, None, n_ranked)
 
     # Level 1: conditional bases of single-item patterns, pattern kept descending.
     rows = (
@@ -127,7 +131,7 @@ def mine(
         .groupBy(*by, "pattern", "prefix")
         .agg(F.sum(WEIGHT).cast("long").alias(WEIGHT))
     )
-    rows = cut_lineage(rows)
+    rows = cut_lineage(rows, "level")
     while True:
         counts = (
             rows.select(*by, "pattern", F.explode("prefix").alias("item"), WEIGHT)
@@ -135,13 +139,14 @@ def mine(
             .agg(F.sum(WEIGHT).cast("long").alias("freq"))
         )
         frequent = _with_min_count(counts, limits, by, scalar).where(F.col("freq") >= F.col("min_count"))
-        frequent = cut_lineage(frequent.select(*by, "pattern", "item", "freq"))
-        if frequent.isEmpty():
+        frequent = cut_lineage(frequent.select(*by, "pattern", "item", "freq"), "frequent")
+        found = frequent.count()
+        if found == 0:
             break
         if running is not None:
-            running += frequent.count()
+            running += found
             if running > budget:
-                return Mined(by, limits, ranked, singles, None)
+                return Mined(by, limits, ranked, singles, None, n_ranked)
         results.append(
             frequent.select(
                 *by, F.reverse(F.concat("pattern", F.array("item"))).alias("ranks"), "freq"
@@ -149,13 +154,14 @@ def mine(
         )
         allowed = frequent.groupBy(*by, "pattern").agg(F.collect_list("item").alias("allowed"))
         projected = (
-            rows.join(bounded_broadcast(allowed), [*by, "pattern"])
+            rows.join(bounded_broadcast(allowed, rows=found), [*by, "pattern"])
             .select(
                 *by,
                 "pattern",
                 F.array_sort(F.array_intersect("prefix", "allowed")).alias("prefix"),
                 WEIGHT,
             )
+            .where(F.size("prefix") > 1)
             .select(*by, "pattern", F.posexplode("prefix").alias("pos", "item"), F.col("prefix").alias("_p"), WEIGHT)
             .where(F.col("pos") > 0)
             .select(
@@ -169,14 +175,12 @@ def mine(
         )
         if parts:
             projected = projected.repartition(parts, *by, "pattern")
-        rows = cut_lineage(projected)
-        if rows.isEmpty():
-            break
+        rows = cut_lineage(projected, "level")
 
     ranked_itemsets = results[0]
     for part in results[1:]:
         ranked_itemsets = ranked_itemsets.unionByName(part)
-    return Mined(by, limits, ranked, ranked_itemsets, running)
+    return Mined(by, limits, ranked, ranked_itemsets, running, n_ranked)
 
 
 def _mine_with_fpgrowth(baskets: DataFrame, min_support: float, num_partitions: int | None) -> DataFrame:
@@ -219,13 +223,15 @@ def frequent_itemsets(
     return mine(baskets, min_support, by=by, key=key, num_partitions=parts).itemsets()
 
 
-def decode_itemsets(ranked_itemsets: DataFrame, ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def decode_itemsets(
+    ranked_itemsets: DataFrame, ranked: DataFrame, by: Sequence[str] = (), ranked_rows: int | None = None
+) -> DataFrame:
     """Map rank arrays back to items, position by position.
 
     Returns ``ranks`` (as given), ``items`` (``items[i]`` has rank ``ranks[i]``)
     and ``freq``. The rank dictionary is broadcast when it is checked small.
     """
-    lookup = bounded_broadcast(ranked.select(*by, "rank", F.col("item").alias("_item")))
+    lookup = bounded_broadcast(ranked.select(*by, "rank", F.col("item").alias("_item")), rows=ranked_rows)
     return (
         ranked_itemsets.select(*by, "ranks", "freq", F.posexplode("ranks").alias("pos", "rank"))
         .join(lookup, [*by, "rank"])
@@ -257,7 +263,7 @@ def anchored_itemsets(
         key=key,
         anchor=lambda r: F.pmod(r, F.lit(num_shards)) == shard,
     )
-    decoded = decode_itemsets(mined.ranked_itemsets, mined.ranked)
+    decoded = decode_itemsets(mined.ranked_itemsets, mined.ranked, ranked_rows=mined.ranked_rows)
     return decoded.select(
         F.array_sort(ITEMS).alias(ITEMS),
         "freq",

@@ -28,6 +28,29 @@ from basketry.plans.context import bounded_broadcast, keep
 RULE_BROADCAST_ROWS = 500_000
 
 
+def rule_vocabulary(rules: DataFrame) -> DataFrame:
+    """Every item some rule mentions, in its antecedent or as its consequent."""
+    antecedent_items = rules.select(F.explode("antecedent").alias("item"))
+    return antecedent_items.unionByName(rules.select(F.col("consequent").alias("item"))).distinct()
+
+
+def restrict_profiles(profiles: DataFrame, rules: DataFrame, keep_columns: Sequence[str] = ()) -> DataFrame:
+    """Cut each profile down to the items some rule mentions.
+
+    Whether a rule applies depends only on the profile's items inside the
+    rule's own items, so the rest can go. Long profiles (documents with
+    thousands of distinct words) shrink to a few frequent items, which makes
+    every containment test cheap. Each profile keeps its row, possibly with
+    an empty set.
+    """
+    vocab = bounded_broadcast(rule_vocabulary(rules).withColumn("_known", F.lit(True)))
+    exploded = profiles.select("profile_id", *keep_columns, F.explode_outer("items").alias("item"))
+    known = exploded.join(vocab, "item", "left")
+    return known.groupBy("profile_id", *keep_columns).agg(
+        F.array_sort(F.collect_list(F.when(F.col("_known"), F.col("item")))).alias("items")
+    )
+
+
 def key_rules(rules: DataFrame, profiles: DataFrame) -> DataFrame:
     """Attach ``key_item``: the antecedent item held by the fewest profiles.
 
@@ -66,6 +89,7 @@ def _rule_side(keyed: DataFrame) -> DataFrame:
 
 def matching_rules(profiles: DataFrame, rules: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
     """Every (profile, applicable rule) pair; profiles with no applicable rule give no rows."""
+    profiles = restrict_profiles(profiles, rules)
     keyed = key_rules(rules, profiles) if keyed is None else keyed
     exploded = profiles.select("profile_id", "items", F.explode("items").alias("key_item"))
     return (
@@ -81,13 +105,17 @@ def recommend(
     default: int | str | None = None,
     keyed: DataFrame | None = None,
     keep_columns: Sequence[str] = (),
+    restricted: bool = False,
 ) -> DataFrame:
     """One row per profile: the consequent of its best applicable rule.
 
     ``profiles`` has one row per ``profile_id`` with ``items`` as a set. A
     profile without an applicable rule gets ``default`` (null unless given).
-    ``keep_columns`` are profile columns carried to the output.
+    ``keep_columns`` are profile columns carried to the output; ``restricted``
+    says the profiles were already cut down with :func:`restrict_profiles`.
     """
+    if not restricted:
+        profiles = restrict_profiles(profiles, rules, keep_columns)
     keyed = key_rules(rules, profiles) if keyed is None else keyed
     exploded = profiles.select(
         "profile_id", *keep_columns, "items", F.explode_outer("items").alias("key_item")
@@ -128,13 +156,14 @@ def recommend_by_band(
     its own evenly spread set of tasks keeps a few large profiles from
     stretching one task. The rows equal :func:`recommend`'s.
     """
-    banded = keep(profiles.withColumn("band", size_band(F.size("items"))))
+    with_band = profiles.withColumn("band", size_band(F.size("items")))
+    banded = keep(restrict_profiles(with_band, rules, ["band"]))
     keyed = keep(key_rules(rules, banded))
     n = partitions_per_band or banded.sparkSession.sparkContext.defaultParallelism
     parts = []
     for band in range(5):
         members = banded.where(F.col("band") == band).repartition(n)
-        parts.append(recommend(members, rules, default, keyed=keyed, keep_columns=["band"]))
+        parts.append(recommend(members, rules, default, keyed=keyed, keep_columns=["band"], restricted=True))
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)

@@ -35,10 +35,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/basketry/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder so later stages start from it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and continue from it.
+
+    Later stages read the written files, so their plans stay short, a lost
+    executor never forces recomputing earlier steps, and the planner sees the
+    table's real size when it chooses join strategies.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def keep(df: DataFrame) -> DataFrame:
@@ -46,9 +53,13 @@ def keep(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it is checked to hold at most ``max_rows`` rows."""
-    df = keep(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
+    """Broadcast ``df`` only when it is checked to hold at most ``max_rows`` rows.
+
+    ``rows`` passes a count already known; otherwise the table is persisted
+    and counted (stopping early once past the bound).
+    """
+    if rows is None:
+        df = keep(df)
+        rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
