@@ -392,9 +392,10 @@ def approx_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _delivery_summary(rows: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct("items", "checkout_at"), "landed_at")
     return rows.groupBy("basket_id").agg(
-        F.first("items", ignorenulls=False).alias("items"),
-        F.first("checkout_at", ignorenulls=False).alias("checkout_at"),
+        first["items"].alias("items"),
+        first["checkout_at"].alias("checkout_at"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
         F.countDistinct("landed_at").cast("long").alias("deliveries"),

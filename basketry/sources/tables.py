@@ -21,11 +21,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def feed_baskets(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One basket per ``basket_id``: its set of non-null items, weight 1.
 
-    All deliveries of a basket carry the same items, so any one of them
-    stands for the basket; a null or empty item list is an empty basket.
+    Deliveries of a basket should carry the same items; should they differ,
+    the earliest landed delivery stands for the basket, so the result never
+    depends on partitioning. A null or empty item list is an empty basket.
     """
-    one = feed.select("basket_id", *keep, "items").dropDuplicates(["basket_id"])
-    return one.select("basket_id", *keep, item_set(ITEMS).alias(ITEMS), F.lit(1).cast("long").alias(WEIGHT))
+    first = feed.groupBy("basket_id").agg(
+        F.min_by(F.struct(*keep, F.col("items").alias("_items")), "landed_at").alias("_first")
+    )
+    return first.select(
+        "basket_id",
+        *[F.col(f"_first.{k}").alias(k) for k in keep],
+        item_set("_first._items").alias(ITEMS),
+        F.lit(1).cast("long").alias(WEIGHT),
+    )
 
 
 def feed_rows_as_baskets(feed: DataFrame) -> DataFrame:
