@@ -21,7 +21,7 @@ from basketry.operators import recommend as R
 from basketry.operators import rules as RU
 from basketry.operators.sketches import approx_distinct_per_group, approx_frequent_items as mg_frequent_items
 from basketry.plans.context import cut_lineage, keep, scratch_path
-from basketry.sources.tables import batch_baskets, feed_baskets, feed_rows_as_baskets, read_table, snapshot_profiles
+from basketry.sources.tables import batch_baskets, earliest_present, feed_baskets, feed_rows_as_baskets, read_table, snapshot_profiles
 
 SUPPORT = 0.02
 CONFIDENCE = 0.0
@@ -175,8 +175,8 @@ def diff_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_itemsets_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each UTC month of checkouts mined on its own."""
-    feed = _feed(spark, tables_dir).where(F.col("checkout_at").isNotNull())
-    baskets = feed_baskets(feed.withColumn("month", utc_month("checkout_at")), keep=("month",))
+    baskets = feed_baskets(_feed(spark, tables_dir), keep=("checkout_at",)).where(F.col("checkout_at").isNotNull())
+    baskets = baskets.select("basket_id", utc_month("checkout_at").alias("month"), B.ITEMS, B.WEIGHT)
     return M.mine(baskets, SUPPORT, by=["month"], key=["basket_id"]).itemsets()
 
 
@@ -295,9 +295,9 @@ def recommend_snapshot(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 
 def _month_rules(spark: SparkSession, tables_dir: str, month: str) -> DataFrame:
-    feed = _feed(spark, tables_dir).where(F.col("checkout_at").isNotNull())
-    feed = feed.where(utc_month("checkout_at") == F.lit(month))
-    itemsets = M.mine(feed_baskets(feed), SUPPORT, key=["basket_id"]).itemsets()
+    baskets = feed_baskets(_feed(spark, tables_dir), keep=("checkout_at",))
+    baskets = baskets.where(utc_month("checkout_at") == F.lit(month)).select("basket_id", B.ITEMS, B.WEIGHT)
+    itemsets = M.mine(baskets, SUPPORT, key=["basket_id"]).itemsets()
     return keep(RU.association_rules(itemsets, CONFIDENCE))
 
 
@@ -392,10 +392,9 @@ def approx_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _delivery_summary(rows: DataFrame) -> DataFrame:
-    first = F.min_by(F.struct("items", "checkout_at"), "landed_at")
     return rows.groupBy("basket_id").agg(
-        first["items"].alias("items"),
-        first["checkout_at"].alias("checkout_at"),
+        earliest_present("items").alias("items"),
+        earliest_present("checkout_at").alias("checkout_at"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
         F.countDistinct("landed_at").cast("long").alias("deliveries"),
@@ -424,10 +423,8 @@ def merge_deliveries(current: DataFrame | None, rows: DataFrame) -> DataFrame:
     joined = cur.join(n, F.col("c.basket_id") == F.col("n.basket_id"), "full_outer")
     return joined.select(
         F.coalesce("c.basket_id", "n.basket_id").alias("basket_id"),
-        F.when(F.col("c.basket_id").isNotNull(), F.col("c.items")).otherwise(F.col("n.items")).alias("items"),
-        F.when(F.col("c.basket_id").isNotNull(), F.col("c.checkout_at")).otherwise(F.col("n.checkout_at")).alias(
-            "checkout_at"
-        ),
+        F.coalesce("c.items", "n.items").alias("items"),
+        F.coalesce("c.checkout_at", "n.checkout_at").alias("checkout_at"),
         F.least("c.first_landed_at", "n.first_landed_at").alias("first_landed_at"),
         F.greatest("c.last_landed_at", "n.last_landed_at").alias("last_landed_at"),
         (F.coalesce("c.deliveries", F.lit(0)) + F.coalesce("n.fresh", F.lit(0))).cast("long").alias("deliveries"),

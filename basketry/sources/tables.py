@@ -6,7 +6,7 @@ its input to one row per basket or profile before anything is counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import item_set, item_set_of
@@ -18,22 +18,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def earliest_present(column: str, order: str = "landed_at") -> Column:
+    """Aggregate: the value of ``column`` from the earliest delivery that carries one.
+
+    Deliveries of a basket should agree; a delivery with a missing (null)
+    value does not erase the value another delivery brings. Null only when no
+    delivery has a value.
+    """
+    return F.min_by(F.col(column), F.when(F.col(column).isNotNull(), F.col(order)))
+
+
 def feed_baskets(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One basket per ``basket_id``: its set of non-null items, weight 1.
 
-    Deliveries of a basket should carry the same items; should they differ,
-    the earliest landed delivery stands for the basket, so the result never
-    depends on partitioning. A null or empty item list is an empty basket.
+    Each column takes its earliest landed non-null value, so the result never
+    depends on partitioning or delivery order. A null or empty item list is
+    an empty basket.
     """
     first = feed.groupBy("basket_id").agg(
-        F.min_by(F.struct(*keep, F.col("items").alias("_items")), "landed_at").alias("_first")
-    )
-    return first.select(
-        "basket_id",
-        *[F.col(f"_first.{k}").alias(k) for k in keep],
-        item_set("_first._items").alias(ITEMS),
-        F.lit(1).cast("long").alias(WEIGHT),
+        *[earliest_present(k).alias(k) for k in keep], earliest_present(ITEMS).alias("_items")
     )
+    return first.select("basket_id", *keep, item_set("_items").alias(ITEMS), F.lit(1).cast("long").alias(WEIGHT))
 
 
 def feed_rows_as_baskets(feed: DataFrame) -> DataFrame:

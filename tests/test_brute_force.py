@@ -26,14 +26,15 @@ SUPPORT = 0.02
 
 
 def _feed_sets(tables_dir):
-    """One item set per basket_id, from its earliest landed delivery."""
+    """One item set per basket_id, from its earliest landed delivery that has items."""
     rows = pq.read_table(os.path.join(tables_dir, "basket_feed.parquet")).to_pylist()
     first = {}
     for r in rows:
         k = r["basket_id"]
-        if k not in first or r["landed_at"] < first[k]["landed_at"]:
+        first.setdefault(k, None)
+        if r["items"] is not None and (first[k] is None or r["landed_at"] < first[k]["landed_at"]):
             first[k] = r
-    return {k: sorted({x for x in (r["items"] or []) if x is not None}) for k, r in first.items()}
+    return {k: sorted({x for x in ((r or {}).get("items") or []) if x is not None}) for k, r in first.items()}
 
 
 def _profile_sets(tables_dir):
