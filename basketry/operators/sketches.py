@@ -3,8 +3,11 @@
 Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most
 ``k`` counters; whenever more are live it subtracts the (k+1)-th largest
 count from all of them. Summaries add up across tasks, and every item's
-count is underestimated by at most N / (k + 1), which ``k = ceil(1 / e)``
-keeps below ``e * N``. Distinct counts use Spark's HyperLogLog++.
+count is underestimated by at most M / (k + 1), where M is the total weight
+of item occurrences (baskets times their length). Choosing
+``k = ceil(M / (e * N))`` keeps the error below ``e * N`` for N baskets: the
+memory per task is the average basket length over ``e`` counters, whatever
+the input size. Distinct counts use Spark's HyperLogLog++.
 """
 
 from __future__ import annotations
@@ -57,15 +60,18 @@ def approx_frequent_items(baskets: DataFrame, min_support: float, error: float)
 
     Every item held by at least ``min_support * N`` baskets is reported, none
     held by fewer than ``(min_support - error) * N``, and ``est_freq`` is at
-    most ``error * N`` below the true count. Each task keeps ``ceil(1/error)``
-    counters whatever its input size.
+    most ``error * N`` below the true count. One aggregate pass measures N and
+    the occurrence weight M; each task then keeps ``ceil(M / (error * N))``
+    counters, the average basket length over ``error``.
     """
     if not (0 < error <= min_support <= 1):
         raise ValueError("need 0 < error <= min_support <= 1")
-    k = math.ceil(1.0 / error)
+    n, m = baskets.agg(
+        F.coalesce(F.sum(WEIGHT), F.lit(0)), F.coalesce(F.sum(F.size(ITEMS) * F.col(WEIGHT)), F.lit(0))
+    ).collect()[0]
+    k = max(1, math.ceil(float(m) / (error * float(n)))) if n else 1
     summaries = baskets.select(ITEMS, WEIGHT).mapInPandas(_summaries(k), "item int, count long")
     merged = summaries.groupBy("item").agg(F.sum("count").alias("est_freq"))
-    (n,) = baskets.agg(F.coalesce(F.sum(WEIGHT), F.lit(0))).collect()[0]
     floor = (min_support - error) * float(n)
     return merged.where(F.col("est_freq").cast("double") >= F.lit(floor)).select(
         "item", F.col("est_freq").cast("long").alias("est_freq")

@@ -382,9 +382,8 @@ def approx_frequent_items(spark: SparkSession, tables_dir: str, support: float =
 def approx_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct items sold per UTC checkout day."""
     feed = _feed(spark, tables_dir).where(F.col("checkout_at").isNotNull())
-    items = feed.select(utc_day("checkout_at").alias("day"), F.explode("items").alias("item")).where(
-        F.col("item").isNotNull()
-    )
+    # explode_outer keeps days whose rows hold no item; the estimate skips nulls.
+    items = feed.select(utc_day("checkout_at").alias("day"), F.explode_outer("items").alias("item"))
     return approx_distinct_per_group(items, "day", "item").withColumnRenamed("distinct", "distinct_items")
 
 
