@@ -39,4 +39,4 @@ def competition_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
         .join(bounded_broadcast(offsets), "_part")
         .select(*keys, (F.lit(1) + F.col("_offset") + F.col("_before")).cast("long").alias(name))
     )
-    return df.join(ranked_keys, list(keys))
+    return df.join(ranked_keys, list(keys)).select(*df.columns, name)
