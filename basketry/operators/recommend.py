@@ -51,6 +51,22 @@ def restrict_profiles(profiles: DataFrame, rules: DataFrame, keep_columns: Seque
     )
 
 
+def spread_profiles(profiles: DataFrame) -> DataFrame:
+    """Hash-partition profiles by ``profile_id`` into the session's shuffle partition count.
+
+    Restricted profiles are small in bytes but costly to score, so adaptive
+    execution would coalesce them into a few tasks; an explicit partition
+    count keeps the scoring spread, and the later per-profile aggregate reuses
+    this partitioning without another shuffle.
+    """
+    spark = profiles.sparkSession
+    try:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except ValueError:
+        n = spark.sparkContext.defaultParallelism
+    return profiles.repartition(max(n, 1), "profile_id")
+
+
 def key_rules(rules: DataFrame, profiles: DataFrame) -> DataFrame:
     """Attach ``key_item``: the antecedent item held by the fewest profiles.
 
@@ -89,7 +105,7 @@ def _rule_side(keyed: DataFrame) -> DataFrame:
 
 def matching_rules(profiles: DataFrame, rules: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
     """Every (profile, applicable rule) pair; profiles with no applicable rule give no rows."""
-    profiles = restrict_profiles(profiles, rules)
+    profiles = keep(spread_profiles(restrict_profiles(profiles, rules)))
     keyed = key_rules(rules, profiles) if keyed is None else keyed
     exploded = profiles.select("profile_id", "items", F.explode("items").alias("key_item"))
     return (
@@ -115,7 +131,8 @@ def recommend(
     says the profiles were already cut down with :func:`restrict_profiles`.
     """
     if not restricted:
-        profiles = restrict_profiles(profiles, rules, keep_columns)
+        # Read twice (rule keys, then scoring): persisted, one short row per profile.
+        profiles = keep(spread_profiles(restrict_profiles(profiles, rules, keep_columns)))
     keyed = key_rules(rules, profiles) if keyed is None else keyed
     exploded = profiles.select(
         "profile_id", *keep_columns, "items", F.explode_outer("items").alias("key_item")
