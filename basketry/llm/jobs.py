@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, exact_dedup, packing, token_files, warc
+from basketry.llm import bpe, exact_dedup, near_dedup, packing, quality, secrets, token_files, warc
 from basketry.plans.context import scratch_path
 from basketry.sources.tables import read_table
 
@@ -54,3 +54,28 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         warc.captured_page(F.col("response.refers_to")).alias("refers_to"),
         F.col("response.url").alias("url"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by a model learned from the labels that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels"))
+    doc_id = F.col("row.doc_id")
+    return quality.score_quality(docs, model).select(
+        doc_id.alias("doc_id"), quality.held_out(doc_id).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are nearly equal to others, and which one of each component stays."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = near_dedup.near_duplicates(docs)
+    return found.select(F.col("row.doc_id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in all documents: the patterns' finds and those that the trained tagger adds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secrets.scan_secrets(docs, secrets.fit_secrets(docs), redact=False)
+    return found.select(F.col("row.doc_id").alias("doc_id"), *[c for c in found.columns if c != "row"])
