@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, exact_dedup, near_dedup, packing, quality, secrets, token_files, warc
+from basketry.llm import bpe, exact_dedup, near_dedup, packing, quality, repeats, secrets, token_files, warc
 from basketry.plans.context import scratch_path
 from basketry.sources.tables import read_table
 
@@ -79,3 +79,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = secrets.scan_secrets(docs, secrets.fit_secrets(docs), redact=False)
     return found.select(F.col("row.doc_id").alias("doc_id"), *[c for c in found.columns if c != "row"])
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document once long passages that occur twice are removed."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = repeats.remove_repeats(docs)
+    return found.select(F.col("row.doc_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
