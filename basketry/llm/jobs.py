@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, exact_dedup, near_dedup, packing, quality, repeats, secrets, token_files, warc
+from basketry.llm import (
+    bpe,
+    exact_dedup,
+    near_dedup,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    secrets,
+    token_files,
+    warc,
+)
 from basketry.plans.context import scratch_path
 from basketry.sources.tables import read_table
 
@@ -86,3 +97,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = repeats.remove_repeats(docs)
     return found.select(F.col("row.doc_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"))
