@@ -7,6 +7,8 @@ folders live under the checkpoint folder that the cluster configures
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -21,13 +23,18 @@ BROADCAST_ROWS = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; required for lineage cuts."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: iterative jobs need a shared folder to cut lineage"
-        )
-    return path.rstrip("/")
+    """The shared checkpoint folder named by the session.
+
+    A session that runs in this process alone gets a temporary folder if it names
+    none. On a cluster that would be out of the executors' reach, so there the
+    setting is required.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set: jobs need a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="basketry-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
