@@ -31,13 +31,14 @@ from basketry.plans.context import cut_lineage
 BANDS, BAND_SIZE = 32, 4  # misses a pair with a similarity of 0.75 once in 200,000
 SIMILARITY = 75  # per cent of the union
 SLACK = 0.2  # five standard deviations of a signature's estimate
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 400_000
+SLICE_BYTES = 1 << 20
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """uid, number of shingles, two hashes of the set, and a key for each band (none for empty sets)."""
     for rows in batches:
-        for first, texts in text_slices(rows.column(1)):
+        for first, texts in text_slices(rows.column(1), SLICE_BYTES):
             found, offsets = shingle_sets(texts)
             sizes = np.diff(offsets)
             filled = np.flatnonzero(sizes)

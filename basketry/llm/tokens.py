@@ -25,8 +25,8 @@ _MARK[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 # White space beside the six characters of ASCII, and the start of special
 # tokens; texts that hold one are encoded uncut.
 _OTHER_SPACE = "[\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{180e}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]|<\\|"
-MAX_CACHED = 800_000
-SLICE_BYTES = 8 << 20
+MAX_CACHED = 700_000
+SLICE_BYTES = 4 << 20
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
