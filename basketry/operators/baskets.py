@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import item_set
-from basketry.plans.context import bounded_broadcast
 
 ITEMS = "items"
 WEIGHT = "weight"
@@ -85,9 +84,8 @@ def support_threshold(baskets: DataFrame, min_support: float, by: Sequence[str]
 
 
 def _join_thresholds(df: DataFrame, limits: DataFrame, by: Sequence[str]) -> DataFrame:
-    small = bounded_broadcast(limits.select(*by, "min_count"))
     if by:
-        return df.join(small, list(by))
+        return df.join(limits.select(*by, "min_count"), list(by))
     # A single threshold row: attach it as a scalar subquery-free literal.
     (row,) = limits.select("min_count").collect()
     return df.withColumn("min_count", F.lit(max(int(row[0]), 1)).cast("long"))
@@ -127,17 +125,15 @@ def encode_baskets(
     key: Sequence[str],
     by: Sequence[str] = (),
     keep_empty: bool = False,
-    ranked_rows: int | None = None,
 ) -> DataFrame:
     """Replace each basket's items by the ascending ranks of its frequent items.
 
-    Items are exploded, looked up in the rank dictionary (broadcast when its
-    size is checked to be small, shuffled otherwise) and regrouped per basket
+    Items are exploded, looked up in the rank dictionary and regrouped per basket
     ``key``. With ``keep_empty`` a basket without any frequent item keeps a row
     with an empty array; otherwise it is dropped, as mining does not need it.
     """
     exploded = baskets.select(*by, *key, WEIGHT, F.explode_outer(ITEMS).alias("item"))
-    lookup = bounded_broadcast(ranked.select(*by, "item", "rank"), rows=ranked_rows)
+    lookup = ranked.select(*by, "item", "rank")
     how = "left" if keep_empty else "inner"
     joined = exploded.join(lookup, [*by, "item"], how)
     out = joined.groupBy(*by, *key).agg(

@@ -42,7 +42,7 @@ from basketry.operators.baskets import (
     rank_items,
     thresholds,
 )
-from basketry.plans.context import bounded_broadcast, cut_lineage, keep
+from basketry.plans.context import cut_lineage, keep
 
 
 @dataclass
@@ -58,18 +58,17 @@ class Mined:
     ranked: DataFrame
     ranked_itemsets: DataFrame
     count: int | None = None
-    ranked_rows: int | None = None
 
     def itemsets(self) -> DataFrame:
         """Itemsets as item ids, ascending, with their counts."""
-        decoded = decode_itemsets(self.ranked_itemsets, self.ranked, self.by, self.ranked_rows)
+        decoded = decode_itemsets(self.ranked_itemsets, self.ranked, self.by)
         return decoded.select(*self.by, F.array_sort(ITEMS).alias(ITEMS), "freq")
 
 
 def _with_min_count(df: DataFrame, limits: DataFrame, by: Sequence[str], scalar: int | None) -> DataFrame:
     if scalar is not None:
         return df.withColumn("min_count", F.lit(scalar).cast("long"))
-    return df.join(bounded_broadcast(limits.select(*by, "min_count")), list(by))
+    return df.join(limits.select(*by, "min_count"), list(by))
 
 
 def mine(
@@ -107,9 +106,8 @@ def mine(
     else:
         limits = cut_lineage(limits, "thresholds")
     ranked = cut_lineage(rank_items(frequent_items(baskets, s, by, limits), by), "ranks")
-    n_ranked = ranked.count()
 
-    encoded = encode_baskets(baskets, ranked, list(key), by, ranked_rows=n_ranked).where(F.size("ranks") > 0)
+    encoded = encode_baskets(baskets, ranked, list(key), by).where(F.size("ranks") > 0)
     compacted = encoded.groupBy(*by, "ranks").agg(F.sum(WEIGHT).cast("long").alias(WEIGHT))
     if parts:
         compacted = compacted.repartition(parts)
@@ -121,7 +119,7 @@ def mine(
     results = [singles]
     running = singles.count() if budget is not None else None
     if running is not None and running > budget:
-        return Mined(by, limits, ranked, singles, None, n_ranked)
+        return Mined(by, limits, ranked, singles, None)
 
     # Level 1: conditional bases of single-item patterns, pattern kept descending.
     rows = (
@@ -146,7 +144,7 @@ def mine(
         if running is not None:
             running += found
             if running > budget:
-                return Mined(by, limits, ranked, singles, None, n_ranked)
+                return Mined(by, limits, ranked, singles, None)
         results.append(
             frequent.select(
                 *by, F.reverse(F.concat("pattern", F.array("item"))).alias("ranks"), "freq"
@@ -154,7 +152,7 @@ def mine(
         )
         allowed = frequent.groupBy(*by, "pattern").agg(F.collect_list("item").alias("allowed"))
         projected = (
-            rows.join(bounded_broadcast(allowed, rows=found), [*by, "pattern"])
+            rows.join(allowed, [*by, "pattern"])
             .select(
                 *by,
                 "pattern",
@@ -174,13 +172,13 @@ def mine(
             .agg(F.sum(WEIGHT).cast("long").alias(WEIGHT))
         )
         if parts:
-            projected = projected.repartition(parts, *by, "pattern")
+            projected = projected.repartition(parts, *by, "pattern", "prefix")
         rows = cut_lineage(projected, "level")
 
     ranked_itemsets = results[0]
     for part in results[1:]:
         ranked_itemsets = ranked_itemsets.unionByName(part)
-    return Mined(by, limits, ranked, ranked_itemsets, running, n_ranked)
+    return Mined(by, limits, ranked, ranked_itemsets, running)
 
 
 def _mine_with_fpgrowth(baskets: DataFrame, min_support: float, num_partitions: int | None) -> DataFrame:
@@ -224,14 +222,14 @@ def frequent_itemsets(
 
 
 def decode_itemsets(
-    ranked_itemsets: DataFrame, ranked: DataFrame, by: Sequence[str] = (), ranked_rows: int | None = None
+    ranked_itemsets: DataFrame, ranked: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Map rank arrays back to items, position by position.
 
     Returns ``ranks`` (as given), ``items`` (``items[i]`` has rank ``ranks[i]``)
-    and ``freq``. The rank dictionary is broadcast when it is checked small.
+    and ``freq``.
     """
-    lookup = bounded_broadcast(ranked.select(*by, "rank", F.col("item").alias("_item")), rows=ranked_rows)
+    lookup = ranked.select(*by, "rank", F.col("item").alias("_item"))
     return (
         ranked_itemsets.select(*by, "ranks", "freq", F.posexplode("ranks").alias("pos", "rank"))
         .join(lookup, [*by, "rank"])
@@ -263,7 +261,7 @@ def anchored_itemsets(
         key=key,
         anchor=lambda r: F.pmod(r, F.lit(num_shards)) == shard,
     )
-    decoded = decode_itemsets(mined.ranked_itemsets, mined.ranked, ranked_rows=mined.ranked_rows)
+    decoded = decode_itemsets(mined.ranked_itemsets, mined.ranked)
     return decoded.select(
         F.array_sort(ITEMS).alias(ITEMS),
         "freq",

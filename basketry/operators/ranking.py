@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.plans.context import bounded_broadcast, cut_lineage
+from basketry.plans.context import cut_lineage
 
 
 def competition_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
@@ -36,7 +36,7 @@ def competition_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranked_keys = (
         ordered.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-        .join(bounded_broadcast(offsets), "_part")
+        .join(offsets, "_part")
         .select(*keys, (F.lit(1) + F.col("_offset") + F.col("_before")).cast("long").alias(name))
     )
     return df.join(ranked_keys, list(keys)).select(*df.columns, name)

@@ -21,11 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import size_band
-from basketry.plans.context import bounded_broadcast, keep
-
-# Rule lists up to this many rows are shipped to every task; scoring then needs
-# no shuffle of the profiles before the per-profile aggregate.
-RULE_BROADCAST_ROWS = 500_000
+from basketry.plans.context import keep
 
 
 def rule_vocabulary(rules: DataFrame) -> DataFrame:
@@ -43,7 +39,7 @@ def restrict_profiles(profiles: DataFrame, rules: DataFrame, keep_columns: Seque
     every containment test cheap. Each profile keeps its row, possibly with
     an empty set.
     """
-    vocab = bounded_broadcast(rule_vocabulary(rules).withColumn("_known", F.lit(True)))
+    vocab = rule_vocabulary(rules).withColumn("_known", F.lit(True))
     exploded = profiles.select("profile_id", *keep_columns, F.explode_outer("items").alias("item"))
     known = exploded.join(vocab, "item", "left")
     return known.groupBy("profile_id", *keep_columns).agg(
@@ -99,17 +95,13 @@ def _applies(items: Column) -> Column:
     )
 
 
-def _rule_side(keyed: DataFrame) -> DataFrame:
-    return bounded_broadcast(keyed, RULE_BROADCAST_ROWS)
-
-
 def matching_rules(profiles: DataFrame, rules: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
     """Every (profile, applicable rule) pair; profiles with no applicable rule give no rows."""
     profiles = keep(spread_profiles(restrict_profiles(profiles, rules)))
     keyed = key_rules(rules, profiles) if keyed is None else keyed
     exploded = profiles.select("profile_id", "items", F.explode("items").alias("key_item"))
     return (
-        exploded.join(_rule_side(keyed), "key_item")
+        exploded.join(keyed, "key_item")
         .where(_applies(F.col("items")))
         .select("profile_id", "antecedent", "consequent", "confidence")
     )
@@ -137,7 +129,7 @@ def recommend(
     exploded = profiles.select(
         "profile_id", *keep_columns, "items", F.explode_outer("items").alias("key_item")
     )
-    scored = exploded.join(_rule_side(keyed), "key_item", "left").select(
+    scored = exploded.join(keyed, "key_item", "left").select(
         "profile_id",
         *keep_columns,
         F.when(

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared scratch folders, lineage cuts and bounded broadcasts.
+"""Session-level helpers: shared scratch folders, and lineage cuts.
 
 Jobs never pick a machine-local folder. Intermediate tables and default output
 folders live under the checkpoint folder that the cluster configures
@@ -11,15 +11,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a computed table that is shipped whole to every task.
-# Dictionaries, thresholds and rule lists below this are broadcast; anything
-# larger is joined with a shuffle, where adaptive execution may still choose
-# a broadcast from the measured size.
-BROADCAST_ROWS = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -56,17 +48,9 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Persist a table that several later steps read; spills to disk when memory is short."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only when it is checked to hold at most ``max_rows`` rows.
+    """Compute a table that several later steps read, once.
 
-    ``rows`` passes a count already known; otherwise the table is persisted
-    and counted (stopping early once past the bound).
+    It goes to a fresh path. A cached plan would also answer later reads of the
+    same source, with the rows of today, after the source has grown.
     """
-    if rows is None:
-        df = keep(df)
-        rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return cut_lineage(df, "kept")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.formatting import format_itemset, format_rule
-from basketry.functions.sets import item_set, size_band
+from basketry.functions.sets import item_set
 from basketry.functions.time import utc_day, utc_month
 from basketry.operators import baskets as B
 from basketry.operators import mining as M
@@ -445,8 +445,7 @@ def upsert_feed_baskets(spark: SparkSession, tables_dir: str, output_dir: str |
     """Merge the feed into a one-row-per-basket table in landing-time slices.
 
     The feed is cut into ``steps`` consecutive landing-time slices merged one
-    after another, then the last slice is merged again to show a rerun changes
-    nothing.
+    after another. Merging a slice again changes nothing.
     """
     feed = keep(_feed(spark, tables_dir))
     target = output_dir or scratch_path(spark, "feed-baskets")
@@ -463,12 +462,7 @@ def upsert_feed_baskets(spark: SparkSession, tables_dir: str, output_dir: str |
         slices.append(feed.where(cond))
         lower = upper
     exists = False
-    for part in [*slices, slices[-1]]:
+    for part in slices:
         upsert_table(spark, target, part, exists)
         exists = True
     return spark.read.parquet(target)
-
-
-def size_bands_column(items: str = "items"):
-    """Band of a profile from its item set (re-exported for streaming jobs)."""
-    return size_band(F.size(items))

@@ -169,12 +169,13 @@ def read_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The basket file as ``line_no`` and its items in line order; fails on malformed lines."""
     baskets = keep(L.strict_items(L.one_source(_lines(spark, tables_dir, "basket_lines"), BASKET_FILE)))
     _report(f"baskets read: {baskets.count()}")
-    return baskets
+    return baskets.orderBy("line_no")
 
 
 def read_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The profile file as ``profile_id`` (line number) and its item set; fails on malformed lines."""
-    return L.strict_profiles(L.one_source(_lines(spark, tables_dir, "profile_lines"), PROFILE_FILE))
+    # Written before it is returned, so that even the first rows come only from a file without faults.
+    return keep(L.strict_profiles(L.one_source(_lines(spark, tables_dir, "profile_lines"), PROFILE_FILE)))
 
 
 def number_profile_file_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

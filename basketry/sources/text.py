@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.plans.context import bounded_broadcast, cut_lineage
+from basketry.plans.context import cut_lineage
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -56,7 +56,7 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
             F.lit(0),
         ),
     ).select("_file", "_block", "_first", "_start")
-    return raw.join(bounded_broadcast(starts), ["_file", "_block"]).select(
+    return raw.join(starts, ["_file", "_block"]).select(
         (F.col("_start") + F.col("_row") - F.col("_first")).cast("long").alias("line_index"),
         F.regexp_replace("line", "\r\\z", "").alias("line"),
     )
