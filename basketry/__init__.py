@@ -18,6 +18,7 @@ from basketry.operators.baskets import (
 )
 from basketry.operators.mining import (
     anchored_itemsets,
+    closed_itemsets,
     decode_itemsets,
     frequent_itemsets,
     itemset_count,
@@ -30,11 +31,13 @@ from basketry.operators.recommend import (
     profile_size_bands,
     recommend,
     recommend_by_band,
+    recommend_top_k,
 )
 
 __all__ = [
     "anchored_itemsets",
     "association_rules",
+    "closed_itemsets",
     "compact_baskets",
     "conditional_bases",
     "decode_itemsets",
@@ -50,6 +53,7 @@ __all__ = [
     "rank_rules",
     "recommend",
     "recommend_by_band",
+    "recommend_top_k",
     "rule_candidates",
     "shard_baskets",
     "support_threshold",

@@ -80,6 +80,7 @@ def mine(
     anchor: Callable[[Column], Column] | None = None,
     num_partitions: int | None = None,
     budget: int | None = None,
+    at_least: int = 1,
 ) -> Mined:
     """Mine a basket table (``items`` sets, ``weight``) level by level.
 
@@ -89,6 +90,7 @@ def mine(
     the result to the itemsets whose rarest item satisfies it. With a
     ``budget``, the running itemset count is tracked and mining stops as soon
     as it passes the budget; ``count`` is then None, else the exact count.
+    ``at_least`` is a count that itemsets need however few baskets there are.
     """
     s = check_support(min_support)
     parts = check_partitions(num_partitions)
@@ -98,13 +100,14 @@ def mine(
         key = ("_basket",)
     else:
         baskets = keep(baskets)
-    limits = keep(thresholds(baskets, s, by))
+    limits = thresholds(baskets, s, by)
+    if at_least > 1:
+        limits = limits.withColumn("min_count", F.greatest("min_count", F.lit(at_least).cast("long")))
+    limits = cut_lineage(limits, "thresholds")
     scalar = None
     if not by:
         (row,) = limits.select(F.greatest(F.col("min_count"), F.lit(1))).collect()
         scalar = int(row[0])
-    else:
-        limits = cut_lineage(limits, "thresholds")
     ranked = cut_lineage(rank_items(frequent_items(baskets, s, by, limits), by), "ranks")
 
     encoded = encode_baskets(baskets, ranked, list(key), by).where(F.size("ranks") > 0)
@@ -121,15 +124,15 @@ def mine(
     if running is not None and running > budget:
         return Mined(by, limits, ranked, singles, None)
 
-    # Level 1: conditional bases of single-item patterns, pattern kept descending.
+    # Level 1: conditional bases of single-item patterns, pattern kept descending. A basket has as
+    # many prefixes as items, so they are made anew from the baskets for each use, never stored:
+    # pairs are counted first, and what is written holds frequent partners only.
+    compacted = cut_lineage(compacted, "baskets")
     rows = (
         compacted.select(*by, F.posexplode("ranks").alias("pos", "anchor"), F.col("ranks").alias("_r"), WEIGHT)
         .where(keep_anchor(F.col("anchor")) & (F.col("pos") > 0))
         .select(*by, F.array("anchor").alias("pattern"), F.slice("_r", 1, F.col("pos")).alias("prefix"), WEIGHT)
-        .groupBy(*by, "pattern", "prefix")
-        .agg(F.sum(WEIGHT).cast("long").alias(WEIGHT))
     )
-    rows = cut_lineage(rows, "level")
     while True:
         counts = (
             rows.select(*by, "pattern", F.explode("prefix").alias("item"), WEIGHT)
@@ -307,6 +310,25 @@ def top_itemsets_per_item(itemsets: DataFrame, k: int) -> DataFrame:
     )
 
 
+def closed_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Itemsets whose count drops with any further item; ``maximal`` if none with one more is frequent.
+
+    They hold all that ``itemsets``, a complete mining result, says: an itemset's count is
+    the highest among the closed ones that contain it. Items are ascending.
+    """
+    smaller = itemsets.where(F.size(ITEMS) > 1).select(ITEMS, "freq", F.explode(ITEMS).alias("_left_out"))
+    larger = (
+        smaller.select(F.array_remove(ITEMS, F.col("_left_out")).alias(ITEMS), "freq")
+        .groupBy(ITEMS)
+        .agg(F.max("freq").alias("_larger"))
+    )
+    return (
+        itemsets.join(larger, ITEMS, "left")
+        .where(F.col("_larger").isNull() | (F.col("_larger") < F.col("freq")))
+        .select(ITEMS, "freq", F.col("_larger").isNull().alias("maximal"))
+    )
+
+
 def diff_itemsets(a: DataFrame, b: DataFrame) -> DataFrame:
     """Itemsets frequent in either result whose presence or count differs.
 

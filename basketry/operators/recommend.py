@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import size_band
@@ -63,6 +63,28 @@ def spread_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.repartition(max(n, 1), "profile_id")
 
 
+def undominated_rules(rules: DataFrame) -> DataFrame:
+    """Leave out rules that never decide a recommendation.
+
+    A rule is left out if the same consequent follows with at least its confidence
+    once one item is taken from its antecedent: wherever the longer rule applies, the
+    shorter one does too. Antecedents are ascending, as rules come from mining.
+    """
+    rules = keep(rules.select("antecedent", "consequent", "confidence"))
+    shorter = rules.select(
+        F.col("antecedent").alias("_antecedent"), "consequent", F.col("confidence").alias("_confidence")
+    )
+    dominated = (
+        rules.where(F.size("antecedent") > 1)
+        .select("*", F.explode("antecedent").alias("_left_out"))
+        .withColumn("_antecedent", F.array_remove("antecedent", F.col("_left_out")))
+        .join(shorter, ["_antecedent", "consequent"])
+        .where(F.col("_confidence") >= F.col("confidence"))
+    )
+    columns = ["antecedent", "consequent", "confidence"]
+    return keep(rules.join(dominated.select(columns), columns, "left_anti"))
+
+
 def key_rules(rules: DataFrame, profiles: DataFrame) -> DataFrame:
     """Attach ``key_item``: the antecedent item held by the fewest profiles.
 
@@ -122,6 +144,8 @@ def recommend(
     ``keep_columns`` are profile columns carried to the output; ``restricted``
     says the profiles were already cut down with :func:`restrict_profiles`.
     """
+    if keyed is None:
+        rules = undominated_rules(rules)
     if not restricted:
         # Read twice (rule keys, then scoring): persisted, one short row per profile.
         profiles = keep(spread_profiles(restrict_profiles(profiles, rules, keep_columns)))
@@ -144,6 +168,25 @@ def recommend(
     return best.select("profile_id", *keep_columns, rec.alias("rec"))
 
 
+def recommend_top_k(profiles: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
+    """Each profile's ``k`` best items: ``rank`` from 1, ``rec`` and its highest ``confidence``.
+
+    Every consequent of an applicable rule is a candidate, once. Higher confidence
+    goes first, then the smaller item, so rank 1 is what :func:`recommend` gives.
+    Profiles with fewer candidates have fewer rows.
+    """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k!r}")
+    candidates = matching_rules(profiles, undominated_rules(rules))
+    best = candidates.groupBy("profile_id", "consequent").agg(F.max("confidence").alias("confidence"))
+    order = Window.partitionBy("profile_id").orderBy(F.desc("confidence"), "consequent")
+    return (
+        best.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("profile_id", "rank", F.col("consequent").alias("rec"), "confidence")
+    )
+
+
 def profile_size_bands(profiles: DataFrame) -> DataFrame:
     """``size`` (distinct items) and ``band`` 0 to 4 (<= 25, <= 50, <= 100, <= 500, more)."""
     return profiles.select(
@@ -165,13 +208,14 @@ def recommend_by_band(
     its own evenly spread set of tasks keeps a few large profiles from
     stretching one task. The rows equal :func:`recommend`'s.
     """
+    rules = undominated_rules(rules)
     with_band = profiles.withColumn("band", size_band(F.size("items")))
     banded = keep(restrict_profiles(with_band, rules, ["band"]))
     keyed = keep(key_rules(rules, banded))
     n = partitions_per_band or banded.sparkSession.sparkContext.defaultParallelism
     parts = []
     for band in range(5):
-        members = banded.where(F.col("band") == band).repartition(n)
+        members = banded.where(F.col("band") == band).repartition(n, "profile_id")
         parts.append(recommend(members, rules, default, keyed=keyed, keep_columns=["band"], restricted=True))
     merged = parts[0]
     for p in parts[1:]:

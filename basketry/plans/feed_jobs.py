@@ -20,8 +20,9 @@ from basketry.operators import mining as M
 from basketry.operators import recommend as R
 from basketry.operators import rules as RU
 from basketry.operators.sketches import approx_distinct_per_group, approx_frequent_items as mg_frequent_items
-from basketry.plans.context import cut_lineage, keep, scratch_path
-from basketry.sources.tables import batch_baskets, earliest_present, feed_baskets, feed_rows_as_baskets, read_table, snapshot_profiles
+from basketry.plans.context import keep, scratch_path
+from basketry.sources.tables import batch_baskets, feed_baskets, feed_rows_as_baskets, read_table, snapshot_profiles
+from basketry.sources.text import folder_names, path_exists
 
 SUPPORT = 0.02
 CONFIDENCE = 0.0
@@ -276,6 +277,11 @@ def recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.recommend(_profiles(spark, tables_dir), _rules(spark, tables_dir))
 
 
+def recommend_top_k(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each profile's ``k`` best items with their confidence, best first."""
+    return R.recommend_top_k(_profiles(spark, tables_dir), _rules(spark, tables_dir), k)
+
+
 def recommend_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendations scored band by band and merged in profile order."""
     return R.recommend_by_band(_profiles(spark, tables_dir), _rules(spark, tables_dir))
@@ -390,55 +396,54 @@ def approx_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- upsert of the feed ---------------------------------------------------------
 
 
-def _delivery_summary(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("basket_id").agg(
-        earliest_present("items").alias("items"),
-        earliest_present("checkout_at").alias("checkout_at"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max("landed_at").alias("last_landed_at"),
-        F.countDistinct("landed_at").cast("long").alias("deliveries"),
-    )
-
-
 def merge_deliveries(current: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Merge newly landed feed rows into a one-row-per-basket table.
+    """Merge feed rows into a table that remembers, per basket, what later merges need.
 
-    Rows are merged in landing order: a landing time at or before a basket's
-    last merged one is a delivery already counted, so merging the same rows
-    again changes nothing and any split into successive merges gives the same
-    table.
+    Each value goes with the time it landed, and ``landings`` holds the basket's distinct
+    landing times. So rows can be merged in any order, in any portions and repeatedly.
     """
-    new = _delivery_summary(rows)
-    if current is None:
-        return new
-    cur = current.alias("c")
-    fresh_counts = (
-        rows.join(current.select("basket_id", "last_landed_at"), "basket_id", "left")
-        .where(F.col("last_landed_at").isNull() | (F.col("landed_at") > F.col("last_landed_at")))
-        .groupBy("basket_id")
-        .agg(F.countDistinct("landed_at").cast("long").alias("fresh"))
+    new = rows.select(
+        "basket_id",
+        "items",
+        F.when(F.col("items").isNotNull(), F.col("landed_at")).alias("items_landed_at"),
+        "checkout_at",
+        F.when(F.col("checkout_at").isNotNull(), F.col("landed_at")).alias("checkout_landed_at"),
+        F.array_compact(F.array("landed_at")).alias("landings"),
+    )
+    both = new if current is None else current.unionByName(new)
+    return both.groupBy("basket_id").agg(
+        F.min_by("items", "items_landed_at").alias("items"),
+        F.min("items_landed_at").alias("items_landed_at"),
+        F.min_by("checkout_at", "checkout_landed_at").alias("checkout_at"),
+        F.min("checkout_landed_at").alias("checkout_landed_at"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("landings")))).alias("landings"),
     )
-    n = new.join(fresh_counts, "basket_id", "left").alias("n")
-    joined = cur.join(n, F.col("c.basket_id") == F.col("n.basket_id"), "full_outer")
-    return joined.select(
-        F.coalesce("c.basket_id", "n.basket_id").alias("basket_id"),
-        F.coalesce("c.items", "n.items").alias("items"),
-        F.coalesce("c.checkout_at", "n.checkout_at").alias("checkout_at"),
-        F.least("c.first_landed_at", "n.first_landed_at").alias("first_landed_at"),
-        F.greatest("c.last_landed_at", "n.last_landed_at").alias("last_landed_at"),
-        (F.coalesce("c.deliveries", F.lit(0)) + F.coalesce("n.fresh", F.lit(0))).cast("long").alias("deliveries"),
+
+
+def merged_baskets(merged: DataFrame) -> DataFrame:
+    """One row per basket of a merged table, with its first and last landing and distinct deliveries."""
+    return merged.select(
+        "basket_id",
+        "items",
+        "checkout_at",
+        F.array_min("landings").alias("first_landed_at"),
+        F.array_max("landings").alias("last_landed_at"),
+        F.size("landings").cast("long").alias("deliveries"),
     )
 
 
-def upsert_table(spark: SparkSession, table_path: str, rows: DataFrame, exists: bool) -> None:
-    """Merge ``rows`` into the Parquet table at ``table_path``, replacing it whole.
+def upsert_table(spark: SparkSession, table_path: str, rows: DataFrame) -> DataFrame:
+    """Merge ``rows`` into the table at ``table_path`` and return the merged table.
 
-    The merged result is checkpointed first, so it no longer reads the files
-    it replaces.
+    Each merge writes a new numbered version beside the earlier ones, which stay. A
+    version counts once it is complete, so a merge that breaks off changes nothing.
     """
-    current = spark.read.parquet(table_path) if exists else None
-    merged = cut_lineage(merge_deliveries(current, rows))
-    merged.write.mode("overwrite").parquet(table_path)
+    versions = [int(name) for name in folder_names(spark, table_path) if name.isdigit()]
+    complete = [n for n in versions if path_exists(spark, f"{table_path}/{n}/_SUCCESS")]
+    current = spark.read.parquet(f"{table_path}/{max(complete)}") if complete else None
+    path = f"{table_path}/{max(versions, default=0) + 1}"
+    merge_deliveries(current, rows).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def upsert_feed_baskets(spark: SparkSession, tables_dir: str, output_dir: str | None = None, steps: int = 3) -> DataFrame:
@@ -461,8 +466,6 @@ def upsert_feed_baskets(spark: SparkSession, tables_dir: str, output_dir: str |
             cond = cond & (t <= F.lit(upper))
         slices.append(feed.where(cond))
         lower = upper
-    exists = False
     for part in slices:
-        upsert_table(spark, target, part, exists)
-        exists = True
-    return spark.read.parquet(target)
+        merged = upsert_table(spark, target, part)
+    return merged_baskets(merged)

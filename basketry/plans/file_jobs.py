@@ -93,6 +93,29 @@ def run_main_job(
     return recs
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file as ``source``, ``line_no`` from 0 and ``line``."""
+    lines = read_text_folder(spark, path, any_line_end=True)
+    return lines.select(F.lit(path).alias("source"), F.col("line_index").alias("line_no"), "line")
+
+
+def run_pipeline(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    min_support: float = MAIN_SUPPORT,
+    min_confidence: float = MAIN_CONFIDENCE,
+) -> DataFrame:
+    """The main job on text files: ``D.dat`` and ``U.dat`` in, ``Freq`` and ``Rec`` out.
+
+    ``output_dir`` must not exist yet. Returns the recommendations; a profile's id
+    is its line's place in ``U.dat``, from 0.
+    """
+    refuse_existing(spark, output_dir)
+    baskets, profiles = (keep(read_lines(spark, f"{input_dir}/{name}")) for name in ("D.dat", "U.dat"))
+    return run_main_job(baskets, profiles, output_dir, min_support, min_confidence)
+
+
 def mine_and_recommend(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job on the stored raw lines: one recommendation per profile line."""
     out = output_dir or scratch_path(spark, "main-job")
@@ -144,6 +167,27 @@ def save_rules(spark: SparkSession, tables_dir: str, rules_path: str | None = No
     return save_rules_table(association_rules(mined.itemsets(), MAIN_CONFIDENCE), path)
 
 
+def save_rules_by_source(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    min_support: float = 0.05,
+    at_least: int = 10,
+) -> DataFrame:
+    """Mine each basket file on its own and store all their rules as one table.
+
+    An itemset needs ``at_least`` lines of its file besides the support, so that short
+    files don't make a rule of every chance pair. Malformed lines go to a table of their own.
+    """
+    out = output_dir or scratch_path(spark, "rules-by-source")
+    refuse_existing(spark, f"{out}/rules")
+    baskets, bad = L.lenient_baskets(_lines(spark, tables_dir, "basket_lines"))
+    bad.select("source", "line_no").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    itemsets = keep(mine(baskets, min_support, by=["source"], key=["line_no"], at_least=at_least).itemsets())
+    association_rules(itemsets, MAIN_CONFIDENCE, by=["source"]).write.mode("errorifexists").parquet(f"{out}/rules")
+    return spark.read.parquet(f"{out}/rules")
+
+
 def score_profiles_file(rules: DataFrame, profile_lines: DataFrame, output_dir: str) -> DataFrame:
     """Scoring half of the main job: recommend from stored rules and write ``Rec``."""
     spark = rules.sparkSession

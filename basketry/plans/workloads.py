@@ -82,6 +82,11 @@ def document_word_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.mine(keep(document_words(spark, tables_dir)), WORD_SUPPORT, key=["doc_id"]).itemsets()
 
 
+def closed_word_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words' itemsets without those that a larger one with the same count implies."""
+    return M.closed_itemsets(keep(document_word_itemsets(spark, tables_dir)))
+
+
 def document_word_band_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommend a word to every document, scoring the five size bands separately."""
     docs = keep(document_words(spark, tables_dir))

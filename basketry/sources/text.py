@@ -23,6 +23,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 def refuse_existing(spark: SparkSession, *paths: str) -> None:
     """Fail before any work when an output folder already exists."""
     for p in paths:
@@ -35,13 +44,14 @@ def write_text_folder(lines: DataFrame, path: str, order: str = "line") -> None:
     lines.orderBy(order).select(F.col("line").cast("string").alias("value")).write.mode("errorifexists").text(path)
 
 
-def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text folder with their dense 0-based ``line_index`` in file order.
+def read_text_folder(spark: SparkSession, path: str, any_line_end: bool = False) -> DataFrame:
+    """Lines of a text file or folder with their dense 0-based ``line_index`` in file order.
 
-    Lines end at ``\\n``; a carriage return just before the break belongs to the
+    With ``any_line_end``, LF, CR LF and CR each end a line. Otherwise lines end at ``\\n``; a carriage return just before the break belongs to the
     break and is dropped, while any other carriage return stays in the line.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+    reader = spark.read if any_line_end else spark.read.option("lineSep", "\n")
+    raw = reader.text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
