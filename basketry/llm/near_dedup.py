@@ -33,6 +33,7 @@ SIMILARITY = 75  # per cent of the union
 SLACK = 0.2  # five standard deviations of a signature's estimate
 BLOCK_SHINGLES = 400_000
 SLICE_BYTES = 1 << 20
+FILTER_BITS = 1 << 27  # 16 MB
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,6 +125,22 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
     return components(edges).select(F.col("node").alias("uid"), F.col("component").alias("group"))
 
 
+def _probably_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose uid isn't in ``wanted``, so that a join shuffles fewer texts.
+
+    The broadcast bitmap has FILTER_BITS bits however many rows there are. The more
+    uids are wanted, the more others pass; none that is wanted is lost.
+    """
+    bit = F.pmod(F.xxhash64("uid"), F.lit(FILTER_BITS))
+    bitmaps = wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("_bitmap")
+    )
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bitmaps), "_bucket")
+    return found.filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def _verified_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
     """Links (a, b) between similar texts of one group; ``groups`` has uid, group and n_shingles."""
     blocks = groups.groupBy("group").agg(
@@ -134,7 +151,8 @@ def _verified_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
         "uid", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     )
     cell = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("cell")
-    rows = cells.select("uid", cell).join(texts, "uid").select("cell", "uid", "text")
+    cells = cut_lineage(cells.select("uid", cell), "cells")
+    rows = cells.join(_probably_in(texts, cells), "uid").select("cell", "uid", "text")
     return rows.repartition("cell").sortWithinPartitions("cell", "uid").mapInArrow(_link_cells, "a bigint, b bigint")
 
 
