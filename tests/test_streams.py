@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.plans import feed_jobs as J
@@ -16,9 +17,10 @@ def _rows(df, cols):
     return sorted(out, key=repr)
 
 
-def test_item_counts_stream_equals_batch(spark, small):
-    got = S.stream_item_counts(spark, small)
-    baskets = J.compact_baskets(spark, small)
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_item_counts_stream_equals_batch(spark, data_root, tables):
+    got = S.stream_item_counts(spark, f"{data_root}/{tables}")
+    baskets = J.compact_baskets(spark, f"{data_root}/{tables}")
     want = (
         baskets.select(F.explode("items").alias("item"), "weight")
         .groupBy("item")
