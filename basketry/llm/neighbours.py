@@ -3,7 +3,9 @@
 A neighbour of a neighbour is likely a neighbour. Starting from vectors that fall
 on the same sides of random planes, each round brings every node's neighbours
 together, in both directions, and lets each of them keep the best of the others.
-Queries then walk the graph from their own node towards ever nearer ones.
+Queries then walk the graph from their own node towards ever nearer ones, until the
+best nodes that they found lead to no better ones. How many count as best depends on
+the vectors: a sample of the queries, compared with every node, tells when it's enough.
 
 Rounds are joins on node ids. Only codes of a byte for each component travel along;
 the result is scored on the original vectors. Equal vectors are one node, so copies
@@ -26,8 +28,9 @@ LEAF = 400
 TREES = 10
 ROUNDS = 5
 SETTLED = 0.05  # share of new neighbours below which the graph is done
-BEAM = 24
-HOPS = 3
+WIDTH = 64  # best nodes of a query that are followed at first
+SAMPLE = 200  # queries that are compared with every node
+ENOUGH = 0.95  # share of the sample's nearest nodes that the search must find
 _CHUNK = 512
 
 
@@ -146,32 +149,84 @@ def _score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def search(queries: DataFrame, codes: DataFrame, edges: DataFrame, keep: int) -> DataFrame:
-    """(query, other, score): the ``keep`` best nodes found for each query; ``queries`` are node ids (query).
+def _last_scores(sample: DataFrame, codes: DataFrame, keep: int) -> DataFrame:
+    """(query, least): the score of the last of the ``keep`` nearest of all nodes, for each query of a small ``sample``."""
+    sample = sample.select("query", "query_code").toArrow()
+    asked, wanted = sample.column("query").to_numpy(), _decode(sample.column("query_code").combine_chunks())
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = np.full((len(asked), keep), -np.inf, np.float32)
+        for rows in batches:
+            if len(rows) and len(asked):
+                scores = wanted @ _decode(rows.column(1)).T
+                scores[asked[:, None] == rows.column(0).to_numpy()] = -np.inf
+                top = -np.partition(-np.hstack([top, scores]), keep - 1, axis=1)[:, :keep]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(asked, keep)), pa.array(top.ravel())], names=["query", "score"]
+        )
+
+    scores = codes.select("node", "code").mapInArrow(best, "query bigint, score float")
+    order = Window.partitionBy("query").orderBy(F.desc("score"))
+    last = scores.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") == keep)
+    return cut_lineage(last.select("query", F.col("score").alias("least")), "sample")
+
 
-    From its own neighbours each query goes on, hop by hop, to those of the best
-    nodes that it has not left yet.
+def _walk(seen: DataFrame, own: DataFrame, codes: DataFrame, ways: DataFrame, width: int) -> DataFrame:
+    """Go on from ``seen`` (query, other, score, left) until each query has left all of its ``width`` best nodes.
+
+    The result has the nodes' rank too. Queries that are done rest while others go on.
     """
-    ways = edges.select("node", "other").unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    own = queries.join(codes.select(F.col("node").alias("query"), F.col("code").alias("query_code")), "query")
-    seen = edges.join(queries.withColumnRenamed("query", "node"), "node").select(
-        F.col("node").alias("query"), "other", "score", F.lit(False).alias("left")
-    )
-    for _ in range(HOPS):
-        order = Window.partitionBy("query").orderBy("left", F.desc("score"), "other")
-        seen = seen.withColumn("next", ~F.col("left") & (F.row_number().over(order) <= BEAM))
-        seen = cut_lineage(seen, "search")
-        reached = seen.filter("next").select("query", F.col("other").alias("node")).join(ways, "node")
+    each = Window.partitionBy("query")
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("rank", F.row_number().over(each.orderBy(F.desc("score"), "other")))
+        rows = rows.withColumn("next", ~F.col("left") & (F.col("rank") <= width))
+        return cut_lineage(rows.withColumn("open", F.max("next").over(each)), "search")
+
+    seen = ranked(seen.select("query", "other", "score", "left"))
+    settled = seen.filter("not open")
+    while not (active := seen.filter("open")).isEmpty():
+        reached = active.filter("next").select("query", F.col("other").alias("node")).join(ways, "node")
         reached = reached.select("query", "other").filter("query != other").distinct()
-        reached = reached.join(seen.select("query", "other"), ["query", "other"], "left_anti")
+        reached = reached.join(active.select("query", "other"), ["query", "other"], "left_anti")
         pairs = reached.join(codes.select(F.col("node").alias("other"), "code"), "other").join(own, "query")
         scored = pairs.select("query", "other", "query_code", "code").mapInArrow(
             _score_pairs, "query bigint, other bigint, score float"
         )
-        known = seen.select("query", "other", "score", (F.col("left") | F.col("next")).alias("left"))
-        seen = known.unionByName(scored.withColumn("left", F.lit(False)))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "other")
-    return seen.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= keep).select("query", "other")
+        known = active.select("query", "other", "score", (F.col("left") | F.col("next")).alias("left"))
+        seen = ranked(known.unionByName(scored.withColumn("left", F.lit(False))))
+        settled = settled.unionByName(seen.filter("not open"))
+    return settled
+
+
+def search(queries: DataFrame, codes: DataFrame, edges: DataFrame, keep: int) -> DataFrame:
+    """(query, other): the ``keep`` best nodes found for each query; ``queries`` are node ids (query).
+
+    From its own neighbours each query goes on to those of its best nodes, until it
+    has left all of these. A sample of the queries goes first. As long as it misses
+    too many of its nearest nodes, more nodes count as best.
+    """
+    ways = edges.select("node", "other").unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    ways = cut_lineage(ways.distinct(), "ways")
+    own = queries.join(codes.select(F.col("node").alias("query"), F.col("code").alias("query_code")), "query")
+    own = cut_lineage(own, "queries")
+    start = edges.withColumnRenamed("node", "query").join(queries, "query").select(
+        "query", "other", "score", F.lit(False).alias("left")
+    )
+    sample = cut_lineage(own.orderBy(F.xxhash64("query"), "query").limit(SAMPLE), "sample")
+    near = max(1, keep // 2)
+    least = _last_scores(sample, codes, near)
+    wanted = ENOUGH * near * least.filter("least > float('-inf')").count()
+    # Scores of one pair differ in their last digits with the order of summation.
+    close = F.col("score") >= F.col("least") - F.abs("least") * 1e-5
+    width, seen = WIDTH, start.join(sample.select("query"), "query")
+    while True:
+        seen = _walk(seen, sample, codes, ways, width)
+        found = seen.filter(F.col("rank") <= near).join(least, "query").filter(close).count()
+        if found >= wanted or seen.filter("not left").isEmpty():
+            break
+        width += width // 2
+    return _walk(start, own, codes, ways, width).filter(F.col("rank") <= keep).select("query", "other")
 
 
 def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:

@@ -236,3 +236,18 @@ def test_neighbours_recall_and_ties(spark):
     assert hits >= 0.9 * 20 * len(found)
     assert found[100] == [*range(101, 121)] and found[120] == [*range(100, 120)]
     assert neighbours.nearest_neighbours(table.limit(0)).count() == 0
+
+
+def test_search_goes_on_until_it_settles(spark):
+    count, reach = 200, 5  # points on a circle, linked to the next ones only
+    angles = 2 * np.pi * np.arange(count) / count
+    points = [(k, [float(np.cos(x)), float(np.sin(x))]) for k, x in enumerate(angles)]
+    codes = spark.createDataFrame(points, "node bigint, embedding array<float>").mapInArrow(
+        neighbours._codes, "node bigint, code binary, sides array<bigint>"
+    )
+    steps = [x for x in range(-reach, reach + 1) if x]
+    edges = [(k, (k + x) % count, float(np.cos(angles[abs(x)]))) for k in range(count) for x in steps]
+    edges = spark.createDataFrame(edges, "node bigint, other bigint, score float")
+    queries = spark.createDataFrame([(0,), (70,)], "query bigint")
+    found = {(r.query, r.other) for r in neighbours.search(queries, codes, edges, 60).collect()}
+    assert found >= {(q, (q + x) % count) for q in (0, 70) for x in range(-28, 29) if x}
