@@ -60,7 +60,7 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         F.regexp_replace(F.coalesce(pages["url"], F.lit("")), r"[\x00-\x20\x7f]+", "%20").alias("url"),
         F.coalesce(pages["html"], F.lit("")).alias("html"),
     ).withColumns({"sha1": F.sha1(F.encode("html", "UTF-8")), "n": F.octet_length("html")})
-    rows = rows.withColumn("key", F.struct("page_id", F.xxhash64("url").alias("address")))
+    rows = rows.withColumn("key", F.struct("page_id", F.xxhash64("url").alias("address"), "sha1"))
     repeated = (
         rows.filter(F.col("n") >= least_bytes).groupBy("sha1", "n")
         .agg(F.count(F.lit(1)).alias("_rows"), F.max("key").alias("first")).filter("_rows > 1").drop("_rows")
@@ -69,7 +69,8 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     def capture_id(key: str) -> Column:
         page = F.coalesce(F.col(f"{key}.page_id").cast("string"), F.lit("none"))
-        return F.concat(F.lit(_ID), page, F.lit(":"), F.hex(f"{key}.address"))
+        # With the payload's digest, a page that was crawled again has an id for each of its versions.
+        return F.concat(F.lit(_ID), page, F.lit(":"), F.hex(f"{key}.address"), F.lit(":"), F.col(f"{key}.sha1"))
 
     revisit = ~F.coalesce(F.col("first").eqNullSafe(F.col("key")) | F.isnull("first"), F.lit(True))
     http = F.concat(

@@ -212,6 +212,14 @@ def test_archives_round_trip(spark):
             assert warc_id(row.response.refers_to) == 2
 
 
+def test_archives_keep_every_version_of_a_page(spark):
+    pages = [(1, "u", "old"), (1, "u", "newer"), (None, None, "a"), (None, None, "bc"), (None, None, "bc")]
+    path = scratch_path(spark, "test")
+    warc.write_warc(spark.createDataFrame(pages, "page_id bigint, url string, html string"), path)
+    rows = warc.assemble_captures(warc.read_records(spark, path)).collect()
+    assert sorted(bytes(r.response.payload) for r in rows) == [b"a", b"bc", b"bc", b"newer", b"old"]
+
+
 def warc_id(record_id: str) -> int | None:
     page = record_id.split(":")[2]
     return None if page == "none" else int(page)
