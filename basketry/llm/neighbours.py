@@ -110,17 +110,23 @@ def _best(found: DataFrame, by: str, keep: int) -> DataFrame:
     ).filter(F.col("rank") <= keep)
 
 
+def _compared(places: DataFrame, turn: int) -> DataFrame:
+    """(node, other, score) from ``_meet``. Each place and turn has an order, and so parts, of its own."""
+    parts = F.xxhash64("node", "place", F.lit(turn))
+    return places.repartition("place").sortWithinPartitions("place", parts).mapInArrow(
+        _meet, "node bigint, other bigint, score float"
+    )
+
+
 def neighbour_graph(codes: DataFrame) -> DataFrame:
     """Edges (node, other, score, rank) from each node to its nearest; ``codes`` has node, code and sides."""
-    ddl = "node bigint, other bigint, score float"
     bits = max(0, int(np.ceil(np.log2(max(1, codes.count()) / LEAF))))
     places = codes.select(
         "node", "code", F.posexplode("sides").alias("tree", "side"), F.lit(float("-inf")).cast("float").alias("least")
     ).withColumn("place", F.col("side") % (1 << min(bits, 20)) * TREES + F.col("tree"))
     places = places.select("place", "node", "code", "least")
-    edges = places.repartition("place").sortWithinPartitions("place", F.xxhash64("node")).mapInArrow(_meet, ddl)
-    edges = cut_lineage(_best(edges, "node", DEGREE), "neighbours")
-    for _ in range(ROUNDS):
+    edges = cut_lineage(_best(_compared(places, 0), "node", DEGREE), "neighbours")
+    for turn in range(1, ROUNDS + 1):
         least = edges.groupBy("node").agg(
             F.when(F.count("other") < DEGREE, float("-inf")).otherwise(F.min("score")).cast("float").alias("least")
         )
@@ -130,7 +136,7 @@ def neighbour_graph(codes: DataFrame) -> DataFrame:
         to_other = ends.select(F.col("other").alias("place"), F.col("place").alias("node"), "code", "least")
         to_node = edges.select(F.col("node").alias("place"), F.col("other").alias("node")).join(own, "node")
         meeting = to_other.unionByName(to_node.select("place", "node", "code", "least"))
-        found = meeting.repartition("place").sortWithinPartitions("place", F.xxhash64("node")).mapInArrow(_meet, ddl)
+        found = _compared(meeting, turn)
         new = cut_lineage(_best(edges.select("node", "other", "score").unionByName(found), "node", DEGREE), "neighbours")
         changed = new.join(edges, ["node", "other"], "left_anti").count()
         edges = new

@@ -259,3 +259,17 @@ def test_search_goes_on_until_it_settles(spark):
     queries = spark.createDataFrame([(0,), (70,)], "query bigint")
     found = {(r.query, r.other) for r in neighbours.search(queries, codes, edges, 60).collect()}
     assert found >= {(q, (q + x) % count) for q in (0, 70) for x in range(-28, 29) if x}
+
+
+def test_members_of_crowded_places_meet_elsewhere(spark):
+    vectors = np.random.default_rng(5).normal(size=(1100, 8))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "node bigint, embedding array<float>")
+    codes = rows.mapInArrow(neighbours._codes, "node bigint, code binary, sides array<bigint>")
+    places = codes.select(
+        F.explode(F.expr("sequence(0L, 7L)")).alias("place"), "node", "code",
+        F.lit(float("-inf")).cast("float").alias("least"),
+    )
+    found = {(r.node, r.other) for r in neighbours._compared(places, 0).collect()}
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert sum((k, int(x)) in found for k, x in enumerate(scores.argmax(axis=1))) > 0.9 * len(vectors)
