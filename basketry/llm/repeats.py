@@ -10,7 +10,7 @@ in one document or in two; every byte that such a string covers goes.
    are equal as a whole are repeated and need no further look.
 3. The rest meet their likes by anchor. Cut into blocks that line up at the anchors,
    they form one string of symbols; its suffix array shows which of them share a long
-   run of blocks, and those are compared byte by byte.
+   run of blocks, and the strings of those are counted by 64-bit hashes.
 
 An anchor in very many different stretches would overload a task. Its strings are
 counted one by one instead, with partial aggregation.
