@@ -13,10 +13,12 @@ from basketry.llm import (
     near_dedup,
     neighbours,
     packing,
+    periodic,
     quality,
     repeats,
     secrets,
     token_files,
+    toxicity,
     warc,
 )
 from basketry.plans.context import scratch_path
@@ -102,3 +104,28 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"))
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """For each document its longest periodic run, and digests of all runs and of the text without repeats."""
+    found = periodic.collapse_runs(docs.select("doc_id", "text"))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        F.col("row.doc_id").alias("doc_id"),
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by a lexicon learned from the labels that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    lexicon = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
+    doc_id = F.col("row.doc_id")
+    return toxicity.score_toxicity(docs, lexicon).select(
+        doc_id.alias("doc_id"), toxicity.held_out(doc_id).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
