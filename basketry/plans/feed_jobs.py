@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.functions.formatting import format_itemset, format_rule
 from basketry.functions.sets import item_set
 from basketry.functions.time import utc_day, utc_month
+from basketry.operators import affinity as A
 from basketry.operators import baskets as B
 from basketry.operators import mining as M
 from basketry.operators import recommend as R
@@ -228,6 +229,23 @@ def top_rules(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return RU.top_rules(RU.rank_rules(_rules(spark, tables_dir)), k)
 
 
+def productive_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules that say more than chance and than every simpler rule for the same item."""
+    baskets = _baskets(spark, tables_dir)
+    itemsets = keep(M.mine(baskets, SUPPORT, key=["basket_id"]).itemsets())
+    return RU.productive_rules(itemsets, baskets.count(), CONFIDENCE)
+
+
+def bundle_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules that suggest one or more items at once."""
+    return RU.bundle_rules(_itemsets(spark, tables_dir), CONFIDENCE)
+
+
+def bought_together(spark: SparkSession, tables_dir: str, support: float = 0.001, k: int = 10) -> DataFrame:
+    """The items that most belong with each item, rare items included."""
+    return A.bought_together(_baskets(spark, tables_dir), support, k, ["basket_id"])
+
+
 def format_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Itemsets as display text ``{1,2}: 5``."""
     its = _itemsets(spark, tables_dir)
