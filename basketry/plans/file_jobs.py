@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import ITEMS
@@ -209,6 +209,50 @@ def score_saved_rules(spark: SparkSession, tables_dir: str, output_dir: str | No
     return score_profiles_file(stored, L.one_source(_lines(spark, tables_dir, "profile_lines"), PROFILE_FILE), out)
 
 
+def store_of(source: Column | str) -> Column:
+    """The store in a file's path: its second part, between slashes; null for a path without one."""
+    found = F.regexp_extract(source, "^[^/]*/([^/]*)/", 1)
+    return F.when(F.regexp_like(source, F.lit("^[^/]*/[^/]*/")), found)
+
+
+def score_by_store(rules: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Recommend to each profile from the rules of its own store; 0 when none applies.
+
+    ``rules`` come from several basket files (``source``), ``profiles`` from several profile
+    files. Each item is taken together with its store, so a rule can only meet profiles of the
+    store it was mined in. All basket files of a store count, each rule with its own confidence.
+    """
+
+    def in_store(item: Column) -> Column:
+        return F.struct(F.col("_store").alias("store"), item.alias("item"))
+
+    local_rules = rules.withColumn("_store", store_of("source")).where(F.col("_store").isNotNull())
+    local_rules = local_rules.select(
+        F.transform("antecedent", in_store).alias("antecedent"), in_store(F.col("consequent")).alias("consequent"), "confidence"
+    )
+    local_profiles = profiles.withColumn("_store", store_of("source")).select(
+        "source", "profile_id", F.transform(ITEMS, in_store).alias(ITEMS)
+    )
+    recs = recommend(local_profiles, local_rules, keep_columns=["source"])
+    return recs.select("source", "profile_id", F.coalesce("rec.item", F.lit(0)).alias("rec"))
+
+
+def score_profiles_by_store(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the rules of every basket file, then score each profile line from its own store's rules.
+
+    Writes the recommendations as a table, and the malformed profile lines as another.
+    """
+    out = output_dir or scratch_path(spark, "scores-by-store")
+    refuse_existing(spark, f"{out}/recommendations")
+    save_rules_by_source(spark, tables_dir, f"{out}/mined")
+    stored = spark.read.parquet(f"{out}/mined/rules")
+    checked = keep(L.validated_lines(_lines(spark, tables_dir, "profile_lines"), as_set=True))
+    L.quarantine(checked).select("source", "line_no").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    profiles = checked.where("valid").select("source", F.col("line_no").alias("profile_id"), ITEMS)
+    score_by_store(stored, profiles).write.mode("errorifexists").parquet(f"{out}/recommendations")
+    return spark.read.parquet(f"{out}/recommendations")
+
+
 def read_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The basket file as ``line_no`` and its items in line order; fails on malformed lines."""
     baskets = keep(L.strict_items(L.one_source(_lines(spark, tables_dir, "basket_lines"), BASKET_FILE)))

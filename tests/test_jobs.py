@@ -133,3 +133,28 @@ def test_stopped_streams_resume(spark, odd, out_dir, stream, batch):
         got = stream(spark, f"{out_dir}-in", f"{out_dir}/table", f"{out_dir}/checkpoint")
     want = batch(spark, odd)
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_profiles_meet_rules_of_their_own_store_only(spark, data_root, tables, out_dir):
+    tables = f"{data_root}/{tables}"
+    got = {(r["source"], r["profile_id"]): r["rec"] for r in file_jobs.score_profiles_by_store(spark, tables, out_dir).collect()}
+    stores = {}
+    for r in spark.read.parquet(f"{out_dir}/mined/rules").collect():
+        rules = stores.setdefault(r["source"].split("/")[1], {})
+        rule = tuple(r["antecedent"]), r["consequent"]
+        rules[rule] = max(r["confidence"], rules.get(rule, 0))
+    lines = file_jobs.validate_profile_lines(spark, tables).where("valid").collect()
+    want = {
+        (r["source"], r["profile_id"]): brute.recommend(r["items"], stores.get(r["source"].split("/")[1], {})) or 0
+        for r in lines
+    }
+    assert got == want
+    assert any(got.values())
+
+
+def test_store_of_a_path(spark):
+    paths = ["drops/store-0055/2026-01-01/a.dat", "exports/all-stores/D.dat", "D.dat", "in/D.dat", "//x"]
+    rows = spark.createDataFrame([(p,) for p in paths], "source string")
+    found = [r[0] for r in rows.select(file_jobs.store_of("source")).collect()]
+    assert found == ["store-0055", "all-stores", None, None, ""]
