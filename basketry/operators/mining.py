@@ -42,6 +42,7 @@ from basketry.operators.baskets import (
     rank_items,
     thresholds,
 )
+from basketry.operators.sampled_mining import mine_by_sample
 from basketry.plans.context import cut_lineage, keep
 
 
@@ -210,14 +211,18 @@ def frequent_itemsets(
     """Every itemset held by at least ceil(min_support * N) baskets, with its count.
 
     N is the total weight of the basket table (per group with ``by``); items
-    come back ascending. ``strategy='fpgrowth'`` runs Spark MLlib instead, for
-    unit-weight tables without groups.
+    come back ascending. ``strategy='sample'`` mines a sample and confirms it in
+    one pass over all baskets, the fastest way for tables without groups.
+    ``strategy='fpgrowth'`` runs Spark MLlib instead, for unit-weight tables
+    without groups.
     """
     check_support(min_support)
     parts = check_partitions(num_partitions)
+    if strategy in ("fpgrowth", "sample") and by:
+        raise ValueError(f"the {strategy} strategy does not mine groups")
+    if strategy == "sample":
+        return mine_by_sample(keep(baskets), min_support)
     if strategy == "fpgrowth":
-        if by:
-            raise ValueError("the fpgrowth strategy does not mine groups")
         return _mine_with_fpgrowth(baskets, min_support, parts)
     if strategy != "projection":
         raise ValueError(f"unknown mining strategy {strategy!r}")

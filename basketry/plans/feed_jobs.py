@@ -20,6 +20,7 @@ from basketry.operators import baskets as B
 from basketry.operators import mining as M
 from basketry.operators import recommend as R
 from basketry.operators import rules as RU
+from basketry.operators.sampled_mining import mine_by_sample
 from basketry.operators.sketches import approx_distinct_per_group, approx_frequent_items as mg_frequent_items
 from basketry.plans.context import keep, scratch_path
 from basketry.sources.tables import batch_baskets, feed_baskets, feed_rows_as_baskets, read_table, snapshot_profiles
@@ -47,7 +48,7 @@ def _mined(spark: SparkSession, tables_dir: str, support: float = SUPPORT) -> M.
 
 
 def _itemsets(spark: SparkSession, tables_dir: str, support: float = SUPPORT) -> DataFrame:
-    return keep(_mined(spark, tables_dir, support).itemsets())
+    return mine_by_sample(_baskets(spark, tables_dir), support)
 
 
 def _rules(spark: SparkSession, tables_dir: str, with_counts: bool = False) -> DataFrame:
@@ -232,7 +233,7 @@ def top_rules(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
 def productive_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules that say more than chance and than every simpler rule for the same item."""
     baskets = _baskets(spark, tables_dir)
-    itemsets = keep(M.mine(baskets, SUPPORT, key=["basket_id"]).itemsets())
+    itemsets = mine_by_sample(baskets, SUPPORT)
     return RU.productive_rules(itemsets, baskets.count(), CONFIDENCE)
 
 
@@ -321,7 +322,7 @@ def recommend_snapshot(spark: SparkSession, tables_dir: str, output_dir: str | N
 def _month_rules(spark: SparkSession, tables_dir: str, month: str) -> DataFrame:
     baskets = feed_baskets(_feed(spark, tables_dir), keep=("checkout_at",))
     baskets = baskets.where(utc_month("checkout_at") == F.lit(month)).select("basket_id", B.ITEMS, B.WEIGHT)
-    itemsets = M.mine(baskets, SUPPORT, key=["basket_id"]).itemsets()
+    itemsets = mine_by_sample(keep(baskets), SUPPORT)
     return keep(RU.association_rules(itemsets, CONFIDENCE))
 
 

@@ -19,6 +19,7 @@ from basketry.operators import mining as M
 from basketry.operators import recommend as R
 from basketry.operators import rules as RU
 from basketry.operators.baskets import ITEMS, WEIGHT
+from basketry.operators.sampled_mining import mine_by_sample
 from basketry.plans.context import keep
 from basketry.sources.tables import read_table, string_baskets
 
@@ -47,7 +48,7 @@ def order_brand_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_brand_recommendations(spark: SparkSession, tables_dir: str, sample_modulus: int = 5) -> DataFrame:
     """Suggest a brand to the sampled orders (order key divisible by ``sample_modulus``)."""
     baskets = keep(order_brand_baskets(spark, tables_dir))
-    itemsets = M.mine(baskets, BRAND_SUPPORT, key=["l_orderkey"]).itemsets()
+    itemsets = mine_by_sample(baskets, BRAND_SUPPORT)
     rules = keep(RU.association_rules(itemsets, 0.0))
     sampled = baskets.where(F.pmod("l_orderkey", F.lit(sample_modulus)) == 0).select(
         F.col("l_orderkey").alias("profile_id"), ITEMS
@@ -59,7 +60,7 @@ def order_type_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Part types often ordered together, at the default support of 0.092."""
     joined = order_parts(spark, tables_dir).select("l_orderkey", "p_type")
     baskets = string_baskets(joined, ["l_orderkey"], "p_type")
-    return M.mine(baskets, TYPE_SUPPORT, key=["l_orderkey"]).itemsets()
+    return mine_by_sample(keep(baskets), TYPE_SUPPORT)
 
 
 def user_day_event_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def user_day_event_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = read_table(spark, tables_dir, "events").where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     days = events.select("user_id", F.to_date("ts").alias("day"), "event_type")
     baskets = string_baskets(days, ["user_id", "day"], "event_type")
-    return M.mine(baskets, EVENT_SUPPORT, key=["user_id", "day"]).itemsets()
+    return mine_by_sample(keep(baskets), EVENT_SUPPORT)
 
 
 def document_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def document_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_word_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words co-occurring in at least 30% of documents."""
-    return M.mine(keep(document_words(spark, tables_dir)), WORD_SUPPORT, key=["doc_id"]).itemsets()
+    return mine_by_sample(keep(document_words(spark, tables_dir)), WORD_SUPPORT)
 
 
 def closed_word_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def closed_word_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_word_band_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommend a word to every document, scoring the five size bands separately."""
     docs = keep(document_words(spark, tables_dir))
-    itemsets = M.mine(docs, WORD_SUPPORT, key=["doc_id"]).itemsets()
+    itemsets = mine_by_sample(docs, WORD_SUPPORT)
     rules = keep(RU.association_rules(itemsets, 0.0))
     profiles = docs.select(F.col("doc_id").alias("profile_id"), ITEMS)
     banded = R.recommend_by_band(profiles, rules)
