@@ -191,6 +191,24 @@ def itemsets_to_test(sample: DataFrame, items: Sequence, least: float) -> DataFr
     return sample.select(ITEMS, WEIGHT).coalesce(1).mapInArrow(mine, schema)
 
 
+def counted_by_sample(
+    baskets: DataFrame, items: Sequence, least: int, sample_baskets: int | None = None, seed: int = 1
+) -> DataFrame:
+    """All itemsets of two or more ``items`` that ``least`` baskets hold, and others that border on them, with true counts."""
+    rows, n = baskets.agg(F.count(F.lit(1)), F.sum(WEIGHT)).first()
+    share = min(least / n, 1.0)
+    wanted = int(EXPECTED_IN_SAMPLE / share) if sample_baskets is None else sample_baskets
+    sample, enough = baskets, float(least)
+    if wanted < rows:
+        sample = baskets.sample(wanted / rows, seed)
+        expected = least * wanted / rows
+        enough = max(expected - MARGIN * (expected * (1 - share)) ** 0.5, expected / 2, LEAST_IN_SAMPLE)
+    tested = cut_lineage(itemsets_to_test(sample, items, enough), "tested")
+    counted = count_itemsets(baskets, tested)
+    missed = tested.where(~F.col("often")).join(counted.where(F.col("freq") >= least), ITEMS, "left_semi")
+    return counted if missed.isEmpty() else complete_counts(baskets, counted, least)
+
+
 def mine_by_sample(
     baskets: DataFrame, min_support: float, *, min_count: int | None = None, sample_baskets: int | None = None, seed: int = 1
 ) -> DataFrame:
@@ -202,23 +220,12 @@ def mine_by_sample(
     items, at most the average basket's length over the support, pass through the driver.
     """
     s = check_support(min_support)
-    rows, n = baskets.agg(F.count(F.lit(1)), F.coalesce(F.sum(WEIGHT), F.lit(0))).first()
+    (n,) = baskets.agg(F.coalesce(F.sum(WEIGHT), F.lit(0))).first()
     least = max(math.ceil(s * float(n)) if min_count is None else min_count, 1)
     singles = cut_lineage(item_counts(baskets).where(F.col("freq") >= least), "items")
     items = [r["item"] for r in singles.select("item").collect()]
-    singles = singles.select(F.array("item").alias(ITEMS), "freq")
+    found = singles.select(F.array("item").alias(ITEMS), "freq")
     if len(items) < 2:
-        return singles
-    share = min(least / n, 1.0)
-    wanted = int(EXPECTED_IN_SAMPLE / share) if sample_baskets is None else sample_baskets
-    sample, enough = baskets, float(least)
-    if wanted < rows:
-        sample = baskets.sample(wanted / rows, seed)
-        expected = least * wanted / rows
-        enough = max(expected - MARGIN * (expected * (1 - share)) ** 0.5, expected / 2, LEAST_IN_SAMPLE)
-    tested = cut_lineage(itemsets_to_test(sample, items, enough), "tested")
-    counted = count_itemsets(baskets, tested)
-    missed = tested.where(~F.col("often")).join(counted.where(F.col("freq") >= least), ITEMS, "left_semi")
-    if not missed.isEmpty():
-        counted = complete_counts(baskets, counted, least)
-    return singles.unionByName(counted.where(F.col("freq") >= least))
+        return found
+    counted = counted_by_sample(baskets, items, least, sample_baskets, seed)
+    return found.unionByName(counted.where(F.col("freq") >= least))
