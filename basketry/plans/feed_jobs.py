@@ -22,6 +22,7 @@ from basketry.operators import recommend as R
 from basketry.operators import rules as RU
 from basketry.operators.sampled_mining import mine_by_sample
 from basketry.operators.sketches import approx_distinct_per_group, approx_frequent_items as mg_frequent_items
+from basketry.operators.top_itemsets import top_itemsets
 from basketry.plans.context import keep, scratch_path
 from basketry.sources.tables import batch_baskets, feed_baskets, feed_rows_as_baskets, read_table, snapshot_profiles
 from basketry.sources.text import folder_names, path_exists
@@ -157,6 +158,11 @@ def top_itemsets_per_item(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     return M.top_itemsets_per_item(_itemsets(spark, tables_dir), k)
 
 
+def top_combinations(spark: SparkSession, tables_dir: str, k: int = 1000, least_length: int = 3) -> DataFrame:
+    """The most frequent combinations of three or more items."""
+    return top_itemsets(_baskets(spark, tables_dir), k, least_length)
+
+
 def weighted_frequent_itemsets(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Itemsets of the pre-counted batches, each row counting ``weight`` times."""
     batches, bad = batch_baskets(read_table(spark, tables_dir, "basket_batches"))

@@ -10,6 +10,7 @@ import brute
 from basketry import frequent_itemsets
 from basketry.operators import sampled_mining as S
 from basketry.operators.baskets import as_basket_table
+from basketry.operators.top_itemsets import top_itemsets
 from basketry.plans.context import keep
 
 
@@ -68,3 +69,21 @@ def test_small_and_empty_tables(spark):
     assert frequent_itemsets(as_basket_table(few.limit(0)), 0.5, strategy="sample").count() == 0
     with pytest.raises(ValueError, match="groups"):
         frequent_itemsets(as_basket_table(few), 0.5, by=["weight"], strategy="sample")
+
+
+@pytest.mark.parametrize(("k", "length", "sample"), [(40, 3, 50_000), (40, 3, 100), (25, 1, 300), (10**6, 5, 50_000)])
+def test_top_itemsets_with_ties_at_the_cut(spark, k, length, sample):
+    rows, baskets = _baskets(spark, 6)
+    if k > 1000:  # all there are, so of a few baskets only
+        rows = rows[:40]
+        baskets = as_basket_table(spark.createDataFrame(rows, "items array<int>, weight bigint"))
+    every = brute.mine([r[0] for r in rows], 1 / len(rows) if k > 1000 else 0.005)
+    order = sorted((-n, len(items), sorted(items)) for items, n in every.items() if len(items) >= length)
+    if k < 1000:  # the next place that ties with the one after it
+        k = next(at for at in range(k, len(order)) if order[at - 1][0] == order[at][0])
+    got = top_itemsets(baskets, k, length, sample).orderBy("rank").collect()
+    assert [(r["rank"], -r["freq"], len(r["items"]), r["items"]) for r in got] == [
+        (rank, *row) for rank, row in enumerate(order[:k], 1)
+    ]
+    with pytest.raises(ValueError):
+        top_itemsets(baskets, k, 0)
