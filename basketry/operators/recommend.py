@@ -19,8 +19,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketry.functions.sets import size_band
+from basketry.operators.best_first import recommend_best_first
 from basketry.plans.context import keep
 
 
@@ -143,7 +145,10 @@ def recommend(
     profile without an applicable rule gets ``default`` (null unless given).
     ``keep_columns`` are profile columns carried to the output; ``restricted``
     says the profiles were already cut down with :func:`restrict_profiles`.
+    Plain items are scored best rule first; the join is for items that are structs.
     """
+    if keyed is None and not isinstance(profiles.schema["items"].dataType.elementType, StructType):
+        return recommend_best_first(profiles, rules, default, keep_columns)
     if keyed is None:
         rules = undominated_rules(rules)
     if not restricted:
@@ -208,15 +213,13 @@ def recommend_by_band(
     its own evenly spread set of tasks keeps a few large profiles from
     stretching one task. The rows equal :func:`recommend`'s.
     """
-    rules = undominated_rules(rules)
-    with_band = profiles.withColumn("band", size_band(F.size("items")))
-    banded = keep(restrict_profiles(with_band, rules, ["band"]))
-    keyed = keep(key_rules(rules, banded))
+    banded = profiles.withColumn("band", size_band(F.size("items")))
+    rules = keep(rules)
     n = partitions_per_band or banded.sparkSession.sparkContext.defaultParallelism
     parts = []
     for band in range(5):
         members = banded.where(F.col("band") == band).repartition(n, "profile_id")
-        parts.append(recommend(members, rules, default, keyed=keyed, keep_columns=["band"], restricted=True))
+        parts.append(recommend(members, rules, default, keep_columns=["band"]))
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)

@@ -36,15 +36,21 @@ MAX_COUNTED = 200_000
 _CELLS = 1 << 25
 
 
+def held_items(sets: pa.Array, items: pa.Array) -> np.ndarray:
+    """A row for each of ``items`` that tells which of the ``sets`` hold it."""
+    found = pc.index_in(pc.list_flatten(sets), value_set=items)
+    held = np.zeros((len(items), len(sets)), bool)
+    held[np.asarray(found.drop_null()), np.asarray(pc.list_parent_indices(sets))[np.asarray(pc.is_valid(found))]] = True
+    return held
+
+
 class Bitmaps:
     """Which of some baskets hold which of ``items``: a row of bits for each item."""
 
     def __init__(self, baskets: pa.RecordBatch, items: pa.Array):
-        rows, held = len(baskets), baskets.column(0)
-        found = pc.index_in(pc.list_flatten(held), value_set=items)
-        known = np.asarray(pc.is_valid(found))
+        rows = len(baskets)
         cells = np.zeros((len(items), -(-max(rows, 1) // 64) * 64), bool)
-        cells[np.asarray(found.drop_null()), np.asarray(pc.list_parent_indices(held))[known]] = True
+        cells[:, :rows] = held_items(baskets.column(0), items)
         self.bits = np.packbits(cells, axis=1).view(np.uint64)
         weights = np.zeros(cells.shape[1], np.int64)
         weights[:rows] = np.asarray(baskets.column(1))
