@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import ITEMS
-from basketry.operators.mining import Mined, decode_itemsets, mine
+from basketry.operators.mining import mine
 from basketry.operators.recommend import recommend
 from basketry.operators.rules import association_rules, rank_rules
+from basketry.operators.sampled_mining import mine_by_sample
 from basketry.plans.context import keep, scratch_path
 from basketry.sources import lines as L
 from basketry.sources.tables import read_table
@@ -46,24 +47,25 @@ def _lines(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return read_table(spark, tables_dir, table)
 
 
-def freq_lines(mined: Mined) -> DataFrame:
-    """The ``Freq`` text of mined itemsets: items from least to most frequent, space-separated.
+def freq_lines(itemsets: DataFrame) -> DataFrame:
+    """The ``Freq`` text of a mining result: items from least to most frequent, space-separated.
 
-    Decoded itemsets list items by rank, most frequent first; reversing gives
-    the file's order, where equal counts put the larger item first.
+    Of equally frequent items the larger one comes first.
     """
-    decoded = decode_itemsets(mined.ranked_itemsets, mined.ranked)
-    return decoded.select(F.array_join(F.reverse(F.transform(ITEMS, lambda x: x.cast("string"))), " ").alias("line"))
+    single = itemsets.where(F.size(ITEMS) == 1).select(F.col(ITEMS)[0].alias("item"), F.col("freq").alias("_n"))
+    placed = itemsets.select(ITEMS, F.explode(ITEMS).alias("item")).join(single, "item")
+    place = F.struct("_n", (-F.col("item").cast("long")).alias("_less"), "item")
+    ordered = placed.groupBy(ITEMS).agg(F.array_sort(F.collect_list(place)).alias("_placed"))
+    return ordered.select(F.array_join(F.transform("_placed", lambda x: x["item"].cast("string")), " ").alias("line"))
 
 
 def mine_file(
     basket_lines: DataFrame, min_support: float = MAIN_SUPPORT, report: Callable[[str], None] = _report
-) -> tuple[DataFrame, Mined]:
-    """Strictly read one basket file and mine it; returns (baskets, mining result)."""
+) -> DataFrame:
+    """Strictly read one basket file and return its frequent itemsets."""
     baskets = keep(L.strict_baskets(basket_lines))
     report(f"baskets read: {baskets.count()}")
-    mined = mine(baskets, min_support, key=["line_no"])
-    return baskets, mined
+    return keep(mine_by_sample(baskets, min_support))
 
 
 def run_main_job(
@@ -82,11 +84,10 @@ def run_main_job(
     freq_path, rec_path = f"{output_dir}/Freq", f"{output_dir}/Rec"
     refuse_existing(spark, freq_path, rec_path)
     profiles = keep(L.strict_profiles(profile_lines))
-    _, mined = mine_file(basket_lines, min_support, report)
+    itemsets = mine_file(basket_lines, min_support, report)
     profiles.count()  # validates every profile line before anything is written
-    itemsets = keep(mined.itemsets())
     report(f"frequent itemsets: {itemsets.count()}")
-    write_text_folder(freq_lines(mined), freq_path)
+    write_text_folder(freq_lines(itemsets), freq_path)
     rules = keep(association_rules(itemsets, min_confidence))
     recs = keep(recommend(profiles, rules, default=0))
     write_text_folder(recs.select("profile_id", F.col("rec").alias("line")), rec_path, order="profile_id")
@@ -130,9 +131,8 @@ def mine_basket_file(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """Mining half of the main job: write ``Freq`` and return every rule with its rank."""
     out = output_dir or scratch_path(spark, "mining-job")
     refuse_existing(spark, f"{out}/Freq")
-    _, mined = mine_file(L.one_source(_lines(spark, tables_dir, "basket_lines"), BASKET_FILE))
-    itemsets = keep(mined.itemsets())
-    write_text_folder(freq_lines(mined), f"{out}/Freq")
+    itemsets = mine_file(L.one_source(_lines(spark, tables_dir, "basket_lines"), BASKET_FILE))
+    write_text_folder(freq_lines(itemsets), f"{out}/Freq")
     return rank_rules(association_rules(itemsets, MAIN_CONFIDENCE))
 
 
@@ -140,8 +140,8 @@ def write_itemsets(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Write the basket file's ``Freq`` folder and return its lines with their position."""
     out = output_dir or scratch_path(spark, "itemsets")
     refuse_existing(spark, f"{out}/Freq")
-    _, mined = mine_file(L.one_source(_lines(spark, tables_dir, "basket_lines"), BASKET_FILE))
-    write_text_folder(freq_lines(mined), f"{out}/Freq")
+    itemsets = mine_file(L.one_source(_lines(spark, tables_dir, "basket_lines"), BASKET_FILE))
+    write_text_folder(freq_lines(itemsets), f"{out}/Freq")
     return read_text_folder(spark, f"{out}/Freq").withColumnRenamed("line_index", "position")
 
 
@@ -163,8 +163,8 @@ def save_rules_table(rules: DataFrame, path: str) -> DataFrame:
 def save_rules(spark: SparkSession, tables_dir: str, rules_path: str | None = None) -> DataFrame:
     """Mine the basket file and store its rules so scoring can run as a separate job."""
     path = rules_path or scratch_path(spark, "rules")
-    _, mined = mine_file(L.one_source(_lines(spark, tables_dir, "basket_lines"), BASKET_FILE))
-    return save_rules_table(association_rules(mined.itemsets(), MAIN_CONFIDENCE), path)
+    itemsets = mine_file(L.one_source(_lines(spark, tables_dir, "basket_lines"), BASKET_FILE))
+    return save_rules_table(association_rules(itemsets, MAIN_CONFIDENCE), path)
 
 
 def save_rules_by_source(
@@ -300,7 +300,7 @@ def mine_all_basket_files(
     out = output_dir or scratch_path(spark, "all-files")
     baskets, bad = L.lenient_baskets(_lines(spark, tables_dir, "basket_lines"))
     bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    itemsets = mine(baskets, min_support, key=["source", "line_no"]).itemsets()
+    itemsets = mine_by_sample(keep(baskets), min_support)
     itemsets.write.mode("errorifexists").parquet(f"{out}/itemsets")
     return spark.read.parquet(f"{out}/itemsets")
 
@@ -330,8 +330,8 @@ def recommend_all_profile_files(spark: SparkSession, tables_dir: str, output_dir
     """
     out = output_dir or scratch_path(spark, "all-profiles")
     refuse_existing(spark, f"{out}/Rec")
-    _, mined = mine_file(L.one_source(_lines(spark, tables_dir, "basket_lines"), BASKET_FILE))
-    rules = keep(association_rules(mined.itemsets(), MAIN_CONFIDENCE))
+    itemsets = mine_file(L.one_source(_lines(spark, tables_dir, "basket_lines"), BASKET_FILE))
+    rules = keep(association_rules(itemsets, MAIN_CONFIDENCE))
     checked = keep(L.validated_lines(_lines(spark, tables_dir, "profile_lines"), as_set=True))
     L.quarantine(checked).select("source", "line_no").write.mode("errorifexists").parquet(f"{out}/quarantine")
     profiles = checked.where("valid").select("source", F.col("line_no").alias("profile_id"), ITEMS)
