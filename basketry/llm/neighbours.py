@@ -102,30 +102,31 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from done(pa.Table.from_batches(held))
 
 
-def _best(found: DataFrame, by: str, keep: int) -> DataFrame:
-    """The ``keep`` best rows (by, other, score) of each ``by``; repeated ones count once."""
-    order = Window.partitionBy(by).orderBy(F.desc("score"), "other")
-    return found.groupBy(by, "other").agg(F.max("score").alias("score")).withColumn(
+def _best(found: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` best rows (node, other, score, new) of each node; repeated ones count once, new only if all are."""
+    order = Window.partitionBy("node").orderBy(F.desc("score"), "other")
+    return found.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("new").alias("new")).withColumn(
         "rank", F.row_number().over(order)
     ).filter(F.col("rank") <= keep)
 
 
 def _compared(places: DataFrame, turn: int) -> DataFrame:
-    """(node, other, score) from ``_meet``. Each place and turn has an order, and so parts, of its own."""
+    """(node, other, score, new) from ``_meet``. Each place and turn has an order, and so parts, of its own."""
     parts = F.xxhash64("node", "place", F.lit(turn))
-    return places.repartition("place").sortWithinPartitions("place", parts).mapInArrow(
+    found = places.repartition("place").sortWithinPartitions("place", parts).mapInArrow(
         _meet, "node bigint, other bigint, score float"
     )
+    return found.withColumn("new", F.lit(True))
 
 
 def neighbour_graph(codes: DataFrame) -> DataFrame:
-    """Edges (node, other, score, rank) from each node to its nearest; ``codes`` has node, code and sides."""
+    """Edges (node, other, score, new, rank) from each node to its nearest; ``codes`` has node, code and sides."""
     bits = max(0, int(np.ceil(np.log2(max(1, codes.count()) / LEAF))))
     places = codes.select(
         "node", "code", F.posexplode("sides").alias("tree", "side"), F.lit(float("-inf")).cast("float").alias("least")
     ).withColumn("place", F.col("side") % (1 << min(bits, 20)) * TREES + F.col("tree"))
     places = places.select("place", "node", "code", "least")
-    edges = cut_lineage(_best(_compared(places, 0), "node", DEGREE), "neighbours")
+    edges = cut_lineage(_best(_compared(places, 0), DEGREE), "neighbours")
     for turn in range(1, ROUNDS + 1):
         least = edges.groupBy("node").agg(
             F.when(F.count("other") < DEGREE, float("-inf")).otherwise(F.min("score")).cast("float").alias("least")
@@ -137,10 +138,10 @@ def neighbour_graph(codes: DataFrame) -> DataFrame:
         to_node = edges.select(F.col("node").alias("place"), F.col("other").alias("node")).join(own, "node")
         meeting = to_other.unionByName(to_node.select("place", "node", "code", "least"))
         found = _compared(meeting, turn)
-        new = cut_lineage(_best(edges.select("node", "other", "score").unionByName(found), "node", DEGREE), "neighbours")
-        changed = new.join(edges, ["node", "other"], "left_anti").count()
-        edges = new
-        if changed < SETTLED * max(1, new.count()):
+        known = edges.select("node", "other", "score", F.lit(False).alias("new"))
+        edges = cut_lineage(_best(known.unionByName(found), DEGREE), "neighbours")
+        changed, total = edges.agg(F.count_if("new"), F.count(F.lit(1))).first()
+        if changed < SETTLED * max(1, total):
             break
     return edges
 
@@ -242,12 +243,16 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> Data
     candidates. Rows: query_id, rank from 1, vec_id, score in double precision; ties
     go to the smaller vec_id. Vectors that are null, zero, or have null or
     non-finite components take no part, nor do rows without a vec_id. Repeated rows
-    count once. All vectors must be of one length. Other columns are ignored.
+    count once. Vectors of another length than most take no part either (of equally
+    common lengths the smallest counts). Other columns are ignored.
     """
     size = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.abs(x.cast("double")))
     valid = vectors.select(vectors["vec_id"].cast("long").alias("vec_id"), vectors["embedding"]).filter(
         F.col("vec_id").isNotNull() & (size > 0) & (size < float("inf"))
     )
+    lengths = valid.groupBy(F.size("embedding").alias("length")).count()
+    usual = lengths.orderBy(F.desc("count"), "length").first()
+    valid = valid.filter(F.size("embedding") == (usual["length"] if usual else 0))
     nodes = valid.distinct().groupBy("embedding").agg(F.min("vec_id").alias("node"))
     nodes = cut_lineage(nodes, "nodes")
     members = cut_lineage(valid.distinct().join(nodes, "embedding").select("node", "vec_id"), "members")

@@ -273,3 +273,11 @@ def test_members_of_crowded_places_meet_elsewhere(spark):
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
     assert sum((k, int(x)) in found for k, x in enumerate(scores.argmax(axis=1))) > 0.9 * len(vectors)
+
+
+def test_vectors_of_other_lengths_take_no_part(spark):
+    rows = [(k, [float(k), 1.0, 0.5]) for k in range(1, 45)] + [(60, [9.0]), (80, [1.0] * 6), (100, [])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(table).collect()
+    assert {r["query_id"] for r in found} == {20, 40}
+    assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 20] == list(range(44, 24, -1))
