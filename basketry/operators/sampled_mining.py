@@ -97,28 +97,34 @@ class Bitmaps:
         yield from below((), order, self.bits[order])
 
 
-def _parts(rows: pa.RecordBatch, items: int) -> Iterator[pa.RecordBatch]:
+def bitmap_parts(rows: pa.RecordBatch, items: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that its bitmaps fit in memory however many items there are."""
     step = max(64, _CELLS // max(items, 1) // 64 * 64)
     for at in range(0, len(rows), step):
         yield rows.slice(at, step)
 
 
-def _count_listed(baskets: DataFrame, listed: list[list]) -> DataFrame:
-    """The count of each listed itemset; itemsets without a basket are left out."""
-    item_type = baskets.schema[ITEMS].dataType.elementType
+def numbered_itemsets(listed: list[list]) -> tuple[list, np.ndarray]:
+    """All items in ascending order, and each itemset as a row of their numbers, filled up with -1."""
     values = sorted({item for itemset in listed for item in itemset})
     number = {item: k for k, item in enumerate(values)}
     table = np.full((len(listed), max(map(len, listed))), -1, np.int32)
     for row, itemset in enumerate(listed):
         table[row, : len(itemset)] = [number[item] for item in itemset]
+    return values, table
+
+
+def _count_listed(baskets: DataFrame, listed: list[list]) -> DataFrame:
+    """The count of each listed itemset; itemsets without a basket are left out."""
+    item_type = baskets.schema[ITEMS].dataType.elementType
+    values, table = numbered_itemsets(listed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, items = np.zeros(len(table), np.int64), None
         for rows in batches:
             if items is None:
                 items = pa.array(values, rows.column(0).type.value_type)
-            for part in _parts(rows, len(values)):
+            for part in bitmap_parts(rows, len(values)):
                 totals += Bitmaps(part, items).count(table)
         for at in range(0, len(table) if items is not None else 0, 10_000):
             some = at + np.flatnonzero(totals[at : at + 10_000])
