@@ -20,6 +20,8 @@ from basketry.operators import recommend as R
 from basketry.operators import rules as RU
 from basketry.operators.baskets import ITEMS, WEIGHT
 from basketry.operators.sampled_mining import mine_by_sample
+from basketry.operators.sequences import frequent_sequences
+from basketry.operators.valuable_sets import valuable_sets
 from basketry.plans.context import keep
 from basketry.sources.tables import read_table, string_baskets
 
@@ -96,3 +98,34 @@ def document_word_band_recommendations(spark: SparkSession, tables_dir: str) ->
     profiles = docs.select(F.col("doc_id").alias("profile_id"), ITEMS)
     banded = R.recommend_by_band(profiles, rules)
     return banded.select(F.col("profile_id").alias("doc_id"), "band", "rec")
+
+
+def purchase_sequences(spark: SparkSession, tables_dir: str, support: float = 0.2) -> DataFrame:
+    """In which order customers take up brands, and how often the last brand follows the rest.
+
+    A customer's history has one step for each order date.
+    """
+    orders = read_table(spark, tables_dir, "orders").select("o_orderkey", "o_custkey", "o_orderdate")
+    parts = order_parts(spark, tables_dir).select("l_orderkey", "p_brand")
+    bought = orders.join(parts, orders.o_orderkey == parts.l_orderkey).dropna(subset=["o_custkey", "o_orderdate", "p_brand"])
+    dates = bought.groupBy("o_custkey", "o_orderdate").agg(F.collect_set("p_brand").alias("brands"))
+    steps = F.array_sort(F.collect_list(F.struct("o_orderdate", "brands")))
+    histories = dates.groupBy("o_custkey").agg(F.transform(steps, lambda step: step["brands"]).alias("steps"))
+    found = frequent_sequences(histories, support)
+    return found.select(F.col("sequence").alias("brands"), F.col("histories").alias("customers"), "confidence")
+
+
+def revenue_brand_sets(spark: SparkSession, tables_dir: str, share: float = 0.003) -> DataFrame:
+    """The brand combinations that bring the most money, however few orders hold them."""
+    lineitem = read_table(spark, tables_dir, "lineitem").select("l_orderkey", "l_partkey", "l_extendedprice", "l_discount")
+    part = read_table(spark, tables_dir, "part").select("p_partkey", "p_brand").where(F.col("p_brand").isNotNull())
+    revenue = F.col("l_extendedprice") * (1 - F.col("l_discount"))
+    rows = lineitem.join(part, lineitem.l_partkey == part.p_partkey).select(
+        F.col("l_orderkey").alias("basket"), F.col("p_brand").alias("item"), revenue.alias("value")
+    )
+    # Not a number sorts above infinity.
+    counted = keep(rows.where((F.col("value") > 0) & (F.col("value") < F.lit(float("inf")))))
+    found = valuable_sets(counted, share)
+    return found.select(
+        F.col("items").alias("brands"), F.col("baskets").alias("orders"), F.col("value").alias("revenue"), "share"
+    )
