@@ -20,6 +20,7 @@ from basketry.operators import baskets as B
 from basketry.operators import mining as M
 from basketry.operators import recommend as R
 from basketry.operators import rules as RU
+from basketry.operators.limited_offers import recommend_within_limits as offer_within_limits
 from basketry.operators.sampled_mining import mine_by_sample
 from basketry.operators.sketches import approx_distinct_per_group, approx_frequent_items as mg_frequent_items
 from basketry.operators.top_itemsets import top_itemsets
@@ -307,6 +308,16 @@ def recommend_top_k(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFra
     return R.recommend_top_k(_profiles(spark, tables_dir), _rules(spark, tables_dir), k)
 
 
+def recommend_within_limits(
+    spark: SparkSession, tables_dir: str, max_share: float = 0.05, output_dir: str | None = None
+) -> DataFrame:
+    """One item for each profile, none for more than a twentieth of them; replaces the table."""
+    out = output_dir or scratch_path(spark, "limited-offers")
+    recs = offer_within_limits(_profiles(spark, tables_dir), _rules(spark, tables_dir), max_share)
+    recs.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def recommend_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendations scored band by band and merged in profile order."""
     return R.recommend_by_band(_profiles(spark, tables_dir), _rules(spark, tables_dir))
