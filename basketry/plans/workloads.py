@@ -19,6 +19,7 @@ from basketry.operators import mining as M
 from basketry.operators import recommend as R
 from basketry.operators import rules as RU
 from basketry.operators.baskets import ITEMS, WEIGHT
+from basketry.operators.maximal_itemsets import maximal_itemsets
 from basketry.operators.sampled_mining import mine_by_sample
 from basketry.operators.sequences import frequent_sequences
 from basketry.operators.valuable_sets import valuable_sets
@@ -90,6 +91,11 @@ def closed_word_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.closed_itemsets(keep(document_word_itemsets(spark, tables_dir)))
 
 
+def maximal_word_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest sets of words that occur together in at least 30% of documents."""
+    return maximal_itemsets(keep(document_words(spark, tables_dir)), WORD_SUPPORT)
+
+
 def document_word_band_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommend a word to every document, scoring the five size bands separately."""
     docs = keep(document_words(spark, tables_dir))
