@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.hashing import LOWER_VALUES, prefix_sums, run_hashes, runs
 from basketry.llm.tokens import string_bytes, text_slices
+from basketry.plans.context import cut_lineage
 
 KINDS = ("assign", "access", "hex", "learned")
 ASSIGN = re.compile(
@@ -196,20 +197,27 @@ def best_tags(scores: np.ndarray, moves: np.ndarray, rows: np.ndarray) -> np.nda
 
 
 def fit_secrets(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> tuple[np.ndarray, np.ndarray]:
-    """Train the field on at most ``max_docs`` documents, as many of them with finds as there are, in one task."""
+    """Train the field on at most ``max_docs`` documents, as many of them with finds as there are, in one task.
+
+    They are chosen by id alone, so no other text leaves its task. Rows without an id don't train;
+    of rows that share one, the smallest text does.
+    """
     hint = F.greatest(*[F.coalesce(F.col("text").rlike(x), F.lit(False)) for x in _HINTS[:2]])
-    order = [F.col("hit").desc(), F.xxhash64("doc_id"), F.col("doc_id")]
-    short = docs.select("doc_id", "text").filter("octet_length(text) < 20000")
-    hits = short.filter(hint).withColumn("hit", F.lit(1)).orderBy(*order).limit(max_docs * 2 // 3)
-    others = short.filter(~hint).withColumn("hit", F.lit(0)).orderBy(*order).limit(max_docs // 3)
+    short = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND octet_length(text) < 20000")
+    known = cut_lineage(short.groupBy("doc_id").agg(F.max(hint).alias("hit")), "hints")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = known.filter("hit").orderBy(*order).limit(max_docs * 2 // 3)
+    chosen = chosen.unionByName(known.filter("NOT hit").orderBy(*order).limit(max_docs // 3)).select("doc_id")
+    texts = short.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [x for rows in batches for x in rows.column(0).to_pylist()]
         weights, moves = train(pa.array(sorted(texts), pa.string()))
         yield pa.RecordBatch.from_pydict({"weights": [weights.astype("<f8").tobytes()], "moves": [moves.tobytes()]})
 
-    sample = hits.unionByName(others).select("text").coalesce(1)
-    model = sample.mapInArrow(learn, "weights binary, moves binary").first()
+    model = texts.select("text").coalesce(1).mapInArrow(learn, "weights binary, moves binary").first()
+    if model is None:
+        return train(pa.array([], pa.string()))
     return np.frombuffer(model["weights"]).reshape(-1, 3), np.frombuffer(model["moves"]).reshape(3, 3)
 
 
