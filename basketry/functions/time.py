@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
-_MICROS_PER_HOUR = 3_600_000_000
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -19,9 +18,3 @@ def utc_day(ts: Column | str) -> Column:
 def utc_month(ts: Column | str) -> Column:
     """The UTC calendar month of an instant as ``YYYY-MM``."""
     return F.date_format(utc_day(ts), "yyyy-MM")
-
-
-def utc_hour_start(ts: Column | str) -> Column:
-    """Microseconds since the epoch at the start of the instant's UTC hour."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(t) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR)
