@@ -261,6 +261,20 @@ def test_search_goes_on_until_it_settles(spark):
     assert found >= {(q, (q + x) % count) for q in (0, 70) for x in range(-28, 29) if x}
 
 
+def test_queries_find_their_nearest_in_all_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ALONE", 100)
+    monkeypatch.setattr(neighbours, "SHARDS", 5)
+    monkeypatch.setattr(neighbours, "ASKED", 20)
+    vectors = np.random.default_rng(8).normal(size=(900, 12))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(table).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    nearest = {(q, int(k)) for q in range(0, 900, 20) for k in np.argsort(-scores[q])[:20]}
+    assert len(found) == len(nearest)
+    assert len({(r.query_id, r.vec_id) for r in found} & nearest) >= 0.95 * len(nearest)
+
+
 def test_members_of_crowded_places_meet_elsewhere(spark):
     vectors = np.random.default_rng(5).normal(size=(1100, 8))
     rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "node bigint, embedding array<float>")
