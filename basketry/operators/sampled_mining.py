@@ -133,9 +133,8 @@ def _count_listed(baskets: DataFrame, listed: list[list]) -> DataFrame:
                 [pa.array(sets, pa.list_(items.type)), pa.array(totals[some])], names=[ITEMS, "freq"]
             )
 
-    # Every task sends a sum for each itemset, so there are no more tasks than the cluster can run at once.
-    slots = baskets.sparkSession.sparkContext.defaultParallelism
-    sums = baskets.select(ITEMS, WEIGHT).coalesce(slots).mapInArrow(
+    # Baskets are stored, so a task reads one split of them, however many there are.
+    sums = baskets.select(ITEMS, WEIGHT).mapInArrow(
         count, f"{ITEMS} array<{item_type.simpleString()}>, freq bigint"
     )
     return sums.groupBy(ITEMS).agg(F.sum("freq").cast("long").alias("freq"))
@@ -182,6 +181,11 @@ def complete_counts(baskets: DataFrame, counted: DataFrame, least: int) -> DataF
         counted = cut_lineage(counted.unionByName(count_itemsets(baskets, new)), "counted")
 
 
+def in_one_task(sample: DataFrame) -> DataFrame:
+    """A few baskets for one task, stored first so that it reads them alone and not all that they were drawn from."""
+    return cut_lineage(sample.select(ITEMS, WEIGHT), "sample").coalesce(1)
+
+
 def itemsets_to_test(sample: DataFrame, items: Sequence, least: float) -> DataFrame:
     """Mine a few baskets in one task: each itemset tested there, and whether it reached ``least``.
 
@@ -200,7 +204,7 @@ def itemsets_to_test(sample: DataFrame, items: Sequence, least: float) -> DataFr
             yield pa.RecordBatch.from_arrays([itemsets, pa.array(counts >= least)], [ITEMS, "often"])
 
     schema = f"{ITEMS} array<{item_type.simpleString()}>, often boolean"
-    return sample.select(ITEMS, WEIGHT).coalesce(1).mapInArrow(mine, schema)
+    return in_one_task(sample).mapInArrow(mine, schema)
 
 
 def counted_by_sample(

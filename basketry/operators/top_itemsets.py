@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from basketry.operators.baskets import ITEMS, WEIGHT
-from basketry.operators.sampled_mining import Bitmaps, count_itemsets, mine_by_sample
+from basketry.operators.sampled_mining import Bitmaps, count_itemsets, in_one_task, mine_by_sample
 from basketry.plans.context import keep
 
 SAMPLE_BASKETS = 50_000
@@ -58,7 +58,7 @@ def best_in_sample(sample: DataFrame, k: int, least_length: int) -> DataFrame:
             least = max(int(least * 0.7), 1)
         yield pa.RecordBatch.from_arrays([pa.array([sorted(x) for _, x in best], arrow_type)], [ITEMS])
 
-    found = sample.select(ITEMS, WEIGHT).coalesce(1).mapInArrow(mine, f"{ITEMS} array<{item_type.simpleString()}>")
+    found = in_one_task(sample).mapInArrow(mine, f"{ITEMS} array<{item_type.simpleString()}>")
     return found
 
 

@@ -10,7 +10,7 @@ import brute
 from basketry import frequent_itemsets
 from basketry.operators import sampled_mining as S
 from basketry.operators.baskets import as_basket_table
-from basketry.operators.top_itemsets import top_itemsets
+from basketry.operators.top_itemsets import best_in_sample, top_itemsets
 from basketry.plans.context import keep
 
 
@@ -63,6 +63,13 @@ def test_itemsets_are_counted_in_several_passes(spark, monkeypatch):
     assert got == {frozenset(w): sum(set(w) <= set(r[0]) for r in rows) for w in wanted}
 
 
+def test_the_task_that_mines_the_sample_reads_nothing_else(spark):
+    _, baskets = _baskets(spark, 6)
+    sample = baskets.sample(0.2, 1)
+    for found in (S.itemsets_to_test(sample, range(30), 9), best_in_sample(sample, 5, 1)):
+        assert found.inputFiles() and not set(found.inputFiles()) & set(baskets.inputFiles())
+
+
 def test_small_and_empty_tables(spark):
     few = spark.createDataFrame([([1, 2, 3],), ([],), (None,), ([2, None, 2],)], "items array<int>")
     assert _found(frequent_itemsets(as_basket_table(few), 0.5, strategy="sample")) == {frozenset([2]): 2}
