@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import ITEMS
@@ -223,18 +223,26 @@ def score_by_store(rules: DataFrame, profiles: DataFrame) -> DataFrame:
     store it was mined in. All basket files of a store count, each rule with its own confidence.
     """
 
-    def in_store(item: Column) -> Column:
-        return F.struct(F.col("_store").alias("store"), item.alias("item"))
+    span, least = 1 << 32, -(1 << 31)
 
-    local_rules = rules.withColumn("_store", store_of("source")).where(F.col("_store").isNotNull())
-    local_rules = local_rules.select(
+    def in_store(item: Column) -> Column:
+        """Store and item as one number; a store's items keep their order."""
+        return F.coalesce("_number", F.lit(0)) * span + (item.cast("long") - least)
+
+    rules = rules.withColumn("_store", store_of("source")).where(F.col("_store").isNotNull())
+    # Numbering takes one task, but there is only a row for each store.
+    stores = rules.select("_store").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_store")).cast("long"))
+    stores = keep(stores)
+    local_rules = rules.join(stores, "_store").select(
         F.transform("antecedent", in_store).alias("antecedent"), in_store(F.col("consequent")).alias("consequent"), "confidence"
     )
-    local_profiles = profiles.withColumn("_store", store_of("source")).select(
+    local_profiles = profiles.withColumn("_store", store_of("source")).join(stores, "_store", "left").select(
         "source", "profile_id", F.transform(ITEMS, in_store).alias(ITEMS)
     )
-    recs = recommend(local_profiles, local_rules, keep_columns=["source"])
-    return recs.select("source", "profile_id", F.coalesce("rec.item", F.lit(0)).alias("rec"))
+    # Profiles of a store stand together, so that they are tried against few rules of others.
+    recs = recommend(local_profiles.sortWithinPartitions("source"), local_rules, keep_columns=["source"])
+    rec = (F.pmod("rec", F.lit(span)) + least).cast("int")
+    return recs.select("source", "profile_id", F.coalesce(rec, F.lit(0)).alias("rec"))
 
 
 def score_profiles_by_store(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
