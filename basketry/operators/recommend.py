@@ -17,12 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketry.functions.sets import size_band
-from basketry.operators.best_first import recommend_best_first
+from basketry.operators.best_first import list_candidates, recommend_best_first
 from basketry.plans.context import keep
 
 
@@ -182,13 +182,9 @@ def recommend_top_k(profiles: DataFrame, rules: DataFrame, k: int = 5) -> DataFr
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k!r}")
-    candidates = matching_rules(profiles, undominated_rules(rules))
-    best = candidates.groupBy("profile_id", "consequent").agg(F.max("confidence").alias("confidence"))
-    order = Window.partitionBy("profile_id").orderBy(F.desc("confidence"), "consequent")
-    return (
-        best.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("profile_id", "rank", F.col("consequent").alias("rec"), "confidence")
+    best = list_candidates(profiles, undominated_rules(rules), k)
+    return best.select("profile_id", F.posexplode("candidates").alias("place", "best")).select(
+        "profile_id", (F.col("place") + 1).alias("rank"), F.col("best.item").alias("rec"), (-F.col("best.falling")).alias("confidence")
     )
 
 

@@ -9,6 +9,7 @@ import pytest
 import brute
 from basketry.operators import best_first
 from basketry.operators.recommend import recommend
+from basketry.plans.file_jobs import score_by_store
 
 
 @pytest.mark.parametrize("block", [200_000, 40, 1])
@@ -35,3 +36,37 @@ def test_without_rules_or_profiles(spark):
     profiles = spark.createDataFrame([(1, [1, 2])], "profile_id bigint, items array<int>")
     assert [tuple(r) for r in recommend(profiles, rules, default=0).collect()] == [(1, 0)]
     assert recommend(profiles.limit(0), rules).count() == 0
+
+
+@pytest.mark.parametrize("k", [None, 2])
+def test_candidates_equal_the_join_of_profiles_and_rules(spark, monkeypatch, k):
+    monkeypatch.setattr(best_first, "MAX_RULES", 7)
+    choose = random.Random(4)
+    profiles = [(p, sorted(choose.sample(range(9), choose.randrange(7)))) for p in range(60)]
+    rules = {(tuple(sorted(choose.sample(range(8), choose.randrange(1, 4)))), choose.randrange(10)) for _ in range(60)}
+    rules = [(list(a), c, choose.choice([0.2, 0.5, 0.7, 1.0])) for a, c in sorted(rules) if c not in a]
+    profile_table = spark.createDataFrame(profiles, "profile_id bigint, items array<int>")
+    rule_table = spark.createDataFrame(rules, "antecedent array<int>, consequent int, confidence double")
+    want = {}
+    for p, items in profiles:
+        best = {}
+        for a, c, confidence in rules:
+            if set(a) <= set(items) and c not in items:
+                best[c] = max(best.get(c, 0), confidence)
+        want[p] = sorted((-confidence, c) for c, confidence in best.items())[:k]
+    found = best_first.list_candidates(profile_table, rule_table, k)
+    assert {r["profile_id"]: [tuple(c) for c in r["candidates"]] for r in found.collect()} == want
+    assert "Join" not in found._jdf.queryExecution().toString()
+
+
+def test_stores_are_scored_without_a_join_of_profiles_and_rules(spark):
+    low, high = -(2**31), 2**31 - 1
+    rules = [("d/a/1", [low], high, 0.5), ("d/a/2", [low], 3, 0.5), ("d/b/1", [low], low + 1, 0.9), ("x", [low], 8, 1.0)]
+    rules = spark.createDataFrame(rules, "source string, antecedent array<int>, consequent int, confidence double")
+    profiles = [("u/a/1", 1, [low]), ("u/a/1", 2, [3, low]), ("u/b/1", 1, [low]), ("u/c/1", 1, [low]), ("y", 1, [low])]
+    profiles = spark.createDataFrame(profiles, "source string, profile_id bigint, items array<int>")
+    recs = score_by_store(rules, profiles)
+    assert sorted(map(tuple, recs.collect())) == [
+        ("u/a/1", 1, 3), ("u/a/1", 2, high), ("u/b/1", 1, low + 1), ("u/c/1", 1, 0), ("y", 1, 0)
+    ]
+    assert "Aggregate" not in recs._jdf.queryExecution().toString()
