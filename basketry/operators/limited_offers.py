@@ -13,8 +13,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.best_first import list_candidates
 from basketry.operators.ranking import competition_rank
-from basketry.operators.recommend import matching_rules, undominated_rules
+from basketry.operators.recommend import undominated_rules
 from basketry.plans.context import cut_lineage
 
 
@@ -47,10 +48,7 @@ def recommend_within_limits(profiles: DataFrame, rules: DataFrame, max_share: fl
     """
     if not 0 < max_share <= 1:
         raise ValueError(f"the share must be above 0 and at most 1, got {max_share!r}")
-    pairs = matching_rules(profiles, undominated_rules(rules)).groupBy("profile_id", F.col("consequent").alias("item"))
-    falling = pairs.agg((-F.max("confidence")).alias("falling"))
-    lists = falling.groupBy("profile_id").agg(F.array_sort(F.collect_list(F.struct("falling", "item"))).alias("candidates"))
-    lists = cut_lineage(profiles.select("profile_id").join(lists, "profile_id", "left"), "candidates")
+    lists = cut_lineage(list_candidates(profiles, undominated_rules(rules)), "candidates")
     limit = math.ceil(max_share * float(lists.count()))
     full: dict = {}
     while True:
