@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.baskets import ITEMS
 from basketry.operators.mining import mine
-from basketry.operators.recommend import recommend
+from basketry.operators.recommend import recommend, undominated_rules
 from basketry.operators.rules import association_rules, rank_rules
 from basketry.operators.sampled_mining import mine_by_sample
 from basketry.plans.context import keep, scratch_path
@@ -240,7 +240,7 @@ def score_by_store(rules: DataFrame, profiles: DataFrame) -> DataFrame:
         "source", "profile_id", F.transform(ITEMS, in_store).alias(ITEMS)
     )
     # Profiles of a store stand together, so that they are tried against few rules of others.
-    recs = recommend(local_profiles.sortWithinPartitions("source"), local_rules, keep_columns=["source"])
+    recs = recommend(local_profiles.sortWithinPartitions("source"), undominated_rules(local_rules), keep_columns=["source"])
     rec = (F.pmod("rec", F.lit(span)) + least).cast("int")
     return recs.select("source", "profile_id", F.coalesce(rec, F.lit(0)).alias("rec"))
 
