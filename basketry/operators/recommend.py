@@ -207,14 +207,15 @@ def recommend_by_band(
 
     Large profiles cost far more to score than small ones; giving every band
     its own evenly spread set of tasks keeps a few large profiles from
-    stretching one task. The rows equal :func:`recommend`'s.
+    stretching one task. The rows equal :func:`recommend`'s. Unless
+    ``partitions_per_band`` is given, a band has as many tasks as its size asks for.
     """
     banded = profiles.withColumn("band", size_band(F.size("items")))
     rules = keep(rules)
-    n = partitions_per_band or banded.sparkSession.sparkContext.defaultParallelism
+    spread = [partitions_per_band, "profile_id"] if partitions_per_band else ["profile_id"]
     parts = []
     for band in range(5):
-        members = banded.where(F.col("band") == band).repartition(n, "profile_id")
+        members = banded.where(F.col("band") == band).repartition(*spread)
         parts.append(recommend(members, rules, default, keep_columns=["band"]))
     merged = parts[0]
     for p in parts[1:]:
