@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -34,3 +35,15 @@ def test_chunks_that_differ_in_case_and_space_are_encoded_once():
         encoder = ChunkEncoder(lambda chunks: encoded.extend(chunks) or [[1]] * len(chunks), folds)
         assert encoder(texts)[1].tolist() == [4, 2]
         assert encoded == want
+
+
+def test_known_words_are_encoded_in_little_memory():
+    encoder = ChunkEncoder(lambda chunks: [[1, 2]] * len(chunks), folds=True)
+    texts = pa.array(["Some words, again " * 50_000])
+    want = encoder(texts)[1].tolist()
+    tracemalloc.start()
+    try:
+        assert encoder(texts)[1].tolist() == want
+        assert tracemalloc.get_traced_memory()[1] < 12 * texts.nbytes
+    finally:
+        tracemalloc.stop()
